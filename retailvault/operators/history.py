@@ -196,7 +196,7 @@ def scd2_merge(
     closed = flagged.withColumn(end, F.when(closes, new_end).otherwise(F.col(end)))
     if updated:
         closed = closed.withColumn(updated, F.when(closes, ts_lit(run_ts)).otherwise(F.col(updated)))
-    closed = closed.drop("_rv_first")
+    closed = closed.drop("_rv_first").select(*target.columns)
     staged = changes.select(*closed.columns)
     fresh = staged.join(closed.select(*ids, start), on=[*ids, start], how="left_anti")
     return closed.unionByName(fresh)
@@ -233,6 +233,22 @@ def upsert_versions(
     return joined.select(*out)
 
 
+def load_snapshot(target: DataFrame | None, batch: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
+    """Merge an extract or snapshot into a history with a change test against the current version.
+
+    A batch row becomes a version only if its tracked values differ from the entity's
+    previous row (its current version, or the previous row of the same batch); the
+    previous version then ends ``spec.gap`` before it.  New entities get keys above the
+    stored maximum, known ones keep theirs.  Loading the same batch again changes nothing.
+    """
+    from retailvault.operators.keys import assign_entity_keys
+
+    if target is None:
+        history = build_history(batch.select(*columns).distinct(), spec)
+        return assign_entity_keys(history, list(spec.ids), spec.key) if spec.key else history
+    return rebuild_versions(target, batch, spec, columns)
+
+
 def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Insert-only merge: add rows whose ``on`` id is absent from the target."""
     return target.unionByName(rows.join(target.select(*on), on=list(on), how="left_anti").select(*target.columns))
@@ -252,3 +268,16 @@ def patch_current(target: DataFrame, fixes: DataFrame, on: Sequence[str], cols:
     for c in cols:
         joined = joined.withColumn(c, F.when(cond, F.col(f"_rv_fix_{c}")).otherwise(F.col(c)))
     return joined.select(*target.columns)
+
+
+def restate_from(target: DataFrame, links: DataFrame, ids: Sequence[str], cols: Sequence[str], run_ts: str,
+                 start: str = "valid_from", end: str = "valid_to", gap: str = "1 second") -> DataFrame:
+    """Copy each linked entity's current version as a new version at ``run_ts`` carrying the new
+    ``cols`` from ``links``; the old version closes ``gap`` earlier."""
+    new_vals = links.select(*ids, *[F.col(c).alias(f"_rv_new_{c}") for c in cols])
+    current = target.filter(F.col(end) == open_end()).join(new_vals, list(ids))
+    copies = current
+    for c in cols:
+        copies = copies.withColumn(c, F.col(f"_rv_new_{c}"))
+    copies = copies.withColumn(start, ts_lit(run_ts)).withColumn(end, open_end()).select(*target.columns)
+    return scd2_merge(target, copies, ids, start, end, gap)
