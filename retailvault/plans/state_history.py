@@ -83,3 +83,36 @@ SELECT u.user_key, v.user_id, v.state, v.valid_from,
            - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59') AS valid_to
 FROM v JOIN u USING (user_id)
 """
+
+
+def state_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log collapsed two ways: drop rows equal to their predecessor (A,B,A keeps three),
+    or keep only the first row of each distinct state (A,B,A keeps two)."""
+    from retailvault.operators.history import drop_unchanged, keep_first_state
+
+    rows = (read_table(spark, data_dir, "events")
+            .filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .select("user_id", "ts", "event_id", F.col("event_type").alias("state")).distinct())
+    order = ["ts", "event_id", "state"]
+    unchanged = drop_unchanged(rows, ["user_id"], order, ["state"])
+    first = keep_first_state(rows, ["user_id"], order, ["state"])
+    cols = ["user_id", "ts", "event_id", "state"]
+    return (unchanged.select(F.lit("drop_unchanged").alias("mode"), *cols)
+            .unionByName(first.select(F.lit("first_state").alias("mode"), *cols)))
+
+
+STATE_COLLAPSE_SQL = """
+WITH r AS (
+  SELECT DISTINCT user_id, ts, event_id, event_type AS state FROM events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), l AS (
+  SELECT *,
+    lag(state) OVER (PARTITION BY user_id ORDER BY ts, event_id, state) AS prev,
+    row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, state) AS rn,
+    row_number() OVER (PARTITION BY user_id, state ORDER BY ts, event_id) AS srn
+  FROM r
+)
+SELECT 'drop_unchanged' AS mode, user_id, ts, event_id, state FROM l WHERE rn = 1 OR prev IS DISTINCT FROM state
+UNION ALL
+SELECT 'first_state' AS mode, user_id, ts, event_id, state FROM l WHERE srn = 1
+"""
