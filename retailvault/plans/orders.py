@@ -343,3 +343,184 @@ def entity_key_assignment(spark: SparkSession, data_dir: str, split: str = "2022
     existing = write_stage(assign_entity_keys(early_ids, ["order_id"], "order_key"), scratch_path(spark, "order_keys"))
     rows = ev.select("order_id", "event_id").distinct()
     return assign_entity_keys(rows, ["order_id"], "order_key", existing=existing)
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+_EVENT_TS = ("try_strptime(regexp_replace(trim(context.event_ts), 'Z$', ''), "
+             "['%Y-%m-%dT%H:%M:%S.%g', '%Y-%m-%dT%H:%M:%S'])")
+_OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
+_DEC = "TRY_CAST(trim({}) AS DECIMAL(15,2))"
+
+_SALES = f"""
+e AS (SELECT DISTINCT * FROM order_events),
+h AS (SELECT context.event_id AS event_id, {_EVENT_TS} AS event_ts, arrived_at, "order".order_id AS order_id,
+        "order".order_date AS order_date_text, "order".brand AS brand, "order".market AS market,
+        "order".entry_type AS entry_type, "order".document_type AS document_type, "order".totals AS totals,
+        "order".lines AS lines
+      FROM e WHERE "order".document_type IN ('0001', '0003') AND event_type <> 'DROPSHIP_UPDATE'),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, event_ts ORDER BY arrived_at DESC, event_id DESC) AS rn
+      FROM h WHERE event_ts IS NOT NULL) WHERE rn = 1)"""
+
+ORDER_HEADER_HISTORY_SQL = f"""
+WITH {_SALES},
+r AS (SELECT order_id, event_ts AS valid_from, event_id,
+        CAST(coalesce(try_strptime(order_date_text, '%Y%m%d'), try_strptime(substr(order_id, 1, 8), '%Y%m%d')) AS DATE) AS order_date,
+        brand, market, entry_type, document_type,
+        CASE WHEN document_type = '0003' THEN -{_DEC.format('totals.gross')} ELSE {_DEC.format('totals.gross')} END AS gross,
+        {_DEC.format('totals.tax')} AS tax FROM k),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, brand, market, entry_type, document_type, gross, tax
+      ORDER BY valid_from, event_id) AS srn FROM r) WHERE srn = 1),
+loc AS (SELECT brand, location_type, max(location_key) AS k FROM site_master WHERE valid_to = {_OPEN} GROUP BY 1, 2)
+SELECT dense_rank() OVER (ORDER BY order_id) AS order_key, f.order_id, order_date, f.brand, market, entry_type, document_type,
+  coalesce(loc.k, -1) AS location_key, gross, tax, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from, event_id) - INTERVAL 1 MILLISECOND, {_OPEN}) AS valid_to
+FROM f LEFT JOIN loc ON loc.brand = f.brand
+  AND loc.location_type = CASE WHEN entry_type = 'CALL_CENTER' THEN 'CARE_CENTER' ELSE 'INTERNET' END
+"""
+
+
+def _charge_sql(name: str) -> str:
+    return (f"coalesce(list_max(list_transform(l.charges, lambda c: CASE WHEN c.name = '{name}' "
+            f"THEN TRY_CAST(trim(c.amount) AS DECIMAL(15,2)) ELSE CAST(0 AS DECIMAL(15,2)) END)), CAST(0 AS DECIMAL(15,2)))")
+
+
+ORDER_LINE_HISTORY_SQL = f"""
+WITH {_SALES},
+r AS (SELECT l.line_id AS line_id, k.event_ts AS valid_from, k.event_id, k.order_id, k.market,
+        CASE WHEN trim(l.linked_line_id) <> '' THEN l.linked_line_id END AS linked_line_id, l.item_id AS item_id,
+        TRY_CAST(trim(l.qty) AS INTEGER) AS qty, {_DEC.format('l.unit_price')} AS unit_price,
+        l.carrier_service AS carrier_service, l.ship_node AS ship_node,
+        {_charge_sql('SHIPPING')} AS shipping_charge, {_charge_sql('DISCOUNT')} AS discount_charge
+      FROM k, unnest(k.lines) AS u(l)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id, item_id, qty, unit_price, carrier_service, ship_node,
+      shipping_charge, discount_charge ORDER BY valid_from, event_id) AS srn FROM r) WHERE srn = 1),
+i AS (SELECT item_id, market, max(item_key) AS k FROM item_master WHERE valid_to = {_OPEN} GROUP BY 1, 2)
+SELECT dense_rank() OVER (ORDER BY line_id) AS line_key, line_id, order_id, f.item_id, coalesce(i.k, -1) AS item_key, qty,
+  unit_price, carrier_service, ship_node, linked_line_id, shipping_charge, discount_charge, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY line_id ORDER BY valid_from, event_id) - INTERVAL 1 MILLISECOND, {_OPEN}) AS valid_to
+FROM f LEFT JOIN i ON i.item_id = f.item_id
+  AND i.market = coalesce(CASE WHEN trim(f.market) <> '' THEN f.market END, 'USA')
+"""
+
+ORDER_LINES_FLAT_SQL = """
+SELECT context.event_id AS event_id, "order".order_id AS order_id, "order".document_type AS document_type,
+  "order".brand AS brand, l.line_id AS line_id, l.item_id AS item_id, l.qty AS qty, l.unit_price AS unit_price,
+  coalesce(len(l.charges), 0) AS n_charges, l.schedules[1].schedule_id AS first_schedule_id
+FROM order_events LEFT JOIN LATERAL (SELECT unnest("order".lines) AS l) ON true
+"""
+
+ORDER_RETURN_LINES_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM order_events),
+ret AS (SELECT context.event_id AS event_id, "order".order_id AS return_order_id, r.order_id AS original_order_id, rl.line_id AS original_line_id
+        FROM e, unnest("order".returns) AS u(r), unnest(r.lines) AS v(rl) WHERE "order".document_type = '0003'),
+sold AS (SELECT "order".order_id AS original_order_id, l.line_id AS original_line_id,
+           arg_max_null(TRY_CAST(trim(l.qty) AS INTEGER), ({_EVENT_TS}, context.event_id)) AS original_qty
+         FROM e, unnest("order".lines) AS u(l) WHERE "order".document_type = '0001' GROUP BY 1, 2)
+SELECT DISTINCT event_id, return_order_id, original_order_id, original_line_id, original_qty
+FROM ret LEFT JOIN sold USING (original_order_id, original_line_id)
+"""
+
+ORDER_LINE_CHARGE_PIVOT_SQL = f"""
+SELECT context.event_id AS event_id, l.line_id AS line_id,
+  {', '.join(f"max({_charge_sql(n)}) AS {n.lower()}" for n in CHARGE_NAMES)}
+FROM order_events, unnest("order".lines) AS u(l) GROUP BY 1, 2
+"""
+
+ORDER_LINE_CHARGE_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM order_events),
+c AS (SELECT l.line_id AS line_id, ch.name AS name, ch.category AS category, {_EVENT_TS} AS valid_from,
+        context.event_id AS event_id, max(TRY_CAST(trim(ch.amount) AS DECIMAL(15,2))) AS amount
+      FROM e, unnest("order".lines) AS u(l), unnest(l.charges) AS v(ch) WHERE {_EVENT_TS} IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+p AS (SELECT *, lag(amount) OVER (PARTITION BY line_id, name, category ORDER BY valid_from, event_id) AS prev,
+        row_number() OVER (PARTITION BY line_id, name, category ORDER BY valid_from, event_id) AS rn FROM c),
+v AS (SELECT * FROM p WHERE rn = 1 OR prev IS DISTINCT FROM amount)
+SELECT dense_rank() OVER (ORDER BY line_id, name NULLS FIRST, category NULLS FIRST) AS charge_key, line_id, name, category, amount,
+  valid_from, coalesce(lead(valid_from) OVER (PARTITION BY line_id, name, category ORDER BY valid_from, event_id)
+    - INTERVAL 1 MILLISECOND, {_OPEN}) AS valid_to
+FROM v
+"""
+
+_NB = "CASE WHEN trim({0}) <> '' THEN {0} END"
+
+ORDER_CONTACT_PHONE_SQL = f"""
+WITH l AS (SELECT "order".order_id AS order_id,
+             arg_max_null("order".bill_to, ({_EVENT_TS}, context.event_id)) AS b FROM order_events GROUP BY 1)
+SELECT order_id, coalesce({_NB.format('b.mobile')}, {_NB.format('b.day')}, {_NB.format('b.evening')}, {_NB.format('b.other')}) AS phone,
+  CASE WHEN {_NB.format('b.mobile')} IS NOT NULL THEN 'mobile' WHEN {_NB.format('b.day')} IS NOT NULL THEN 'day'
+       WHEN {_NB.format('b.evening')} IS NOT NULL THEN 'evening' WHEN {_NB.format('b.other')} IS NOT NULL THEN 'other' END AS source
+FROM l
+"""
+
+ORDER_HEADER_FORWARD_FILL_SQL = f"""
+SELECT context.event_id AS event_id, "order".order_id AS order_id,
+  last_value({_NB.format('"order".market')} IGNORE NULLS) OVER w AS market_filled,
+  last_value({_NB.format('"order".order_date')} IGNORE NULLS) OVER w AS order_date_filled
+FROM (SELECT DISTINCT * FROM order_events)
+WINDOW w AS (PARTITION BY "order".order_id ORDER BY {_EVENT_TS}, context.event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ORDER_AMOUNTS_SQL = f"""
+SELECT DISTINCT context.event_id AS event_id, l.line_id AS line_id,
+  CASE WHEN "order".document_type = '0003' THEN -{_DEC.format('"order".totals.gross')} ELSE {_DEC.format('"order".totals.gross')} END AS gross,
+  {_DEC.format('"order".totals.subtotal')} + {_DEC.format('"order".totals.charges')} AS net,
+  TRY_CAST(trim(l.qty) AS INTEGER) * {_DEC.format('l.unit_price')} AS extended
+FROM order_events, unnest("order".lines) AS u(l)
+"""
+
+EVENT_TIME_PARTS_SQL = f"""
+SELECT DISTINCT context.event_id AS event_id, {_EVENT_TS} AS event_ts, date_trunc('second', {_EVENT_TS}) AS event_second,
+  CAST(strftime({_EVENT_TS}, '%Y%m%d') AS INTEGER) AS day_key,
+  CAST(strftime(arrived_at, '%Y%m%d%H') AS BIGINT) = arrival_hour AS arrival_hour_check,
+  CAST(timezone('America/Los_Angeles', timezone('UTC', {_EVENT_TS})) AS DATE) AS pacific_date
+FROM order_events
+"""
+
+ORDER_EVENT_ARRIVAL_SLICE_SQL = """
+SELECT context.event_id AS event_id, event_type, arrived_at, max(arrived_at) OVER () AS new_checkpoint FROM order_events
+"""
+
+EVENT_LOG_APPEND_SQL = """
+SELECT event_type, arrived_at, arrival_hour, context.event_id AS event_id, "order".order_id AS order_id FROM order_events
+"""
+
+ITEM_KEY_LOOKUP_SCOPED_SQL = f"""
+WITH r AS (SELECT DISTINCT "order".order_id AS order_id, l.line_id AS line_id, l.item_id AS item_id,
+             coalesce({_NB.format('"order".market')}, 'USA') AS market
+           FROM order_events, unnest("order".lines) AS u(l)),
+i AS (SELECT item_id, market, max(item_key) AS k FROM item_master WHERE valid_to = {_OPEN} GROUP BY 1, 2)
+SELECT r.order_id, r.line_id, r.item_id, r.market, coalesce(i.k, -1) AS item_key
+FROM r LEFT JOIN i ON i.item_id = r.item_id AND i.market = r.market
+"""
+
+NODE_LOOKUP_UNION_SQL = f"""
+WITH n AS (SELECT DISTINCT l.ship_node AS ship_node FROM order_events, unnest("order".lines) AS u(l) WHERE l.ship_node IS NOT NULL),
+ids AS (SELECT location_id FROM site_master WHERE valid_to = {_OPEN} UNION SELECT location_id FROM capacity_supply),
+s AS (SELECT location_id, max(location_key) AS k FROM site_master WHERE valid_to = {_OPEN} GROUP BY 1)
+SELECT n.ship_node, n.ship_node IN (SELECT location_id FROM ids WHERE location_id IS NOT NULL) AS known, coalesce(s.k, -1) AS location_key
+FROM n LEFT JOIN s ON s.location_id = n.ship_node
+"""
+
+ENTITY_KEY_ASSIGNMENT_SQL = """
+WITH r AS (SELECT DISTINCT "order".order_id AS order_id, context.event_id AS event_id FROM order_events),
+o AS (SELECT "order".order_id AS order_id, min(arrived_at) < TIMESTAMP '2022-07-01' AS early FROM order_events GROUP BY 1),
+k AS (SELECT order_id, row_number() OVER (ORDER BY NOT early, order_id) AS order_key FROM o)
+SELECT r.order_id, r.event_id, k.order_key FROM r JOIN k USING (order_id)
+"""
+
+REFERENCE_SQL = {
+    "order_header_history": ORDER_HEADER_HISTORY_SQL,
+    "order_line_history": ORDER_LINE_HISTORY_SQL,
+    "order_lines_flat": ORDER_LINES_FLAT_SQL,
+    "order_return_lines": ORDER_RETURN_LINES_SQL,
+    "order_line_charge_pivot": ORDER_LINE_CHARGE_PIVOT_SQL,
+    "order_line_charge_history": ORDER_LINE_CHARGE_HISTORY_SQL,
+    "order_contact_phone": ORDER_CONTACT_PHONE_SQL,
+    "order_header_forward_fill": ORDER_HEADER_FORWARD_FILL_SQL,
+    "order_amounts": ORDER_AMOUNTS_SQL,
+    "event_time_parts": EVENT_TIME_PARTS_SQL,
+    "order_event_arrival_slice": ORDER_EVENT_ARRIVAL_SLICE_SQL,
+    "event_log_append": EVENT_LOG_APPEND_SQL,
+    "item_key_lookup_scoped": ITEM_KEY_LOOKUP_SCOPED_SQL,
+    "node_lookup_union": NODE_LOOKUP_UNION_SQL,
+    "entity_key_assignment": ENTITY_KEY_ASSIGNMENT_SQL,
+}
