@@ -94,3 +94,55 @@ def check_load_complete(landed: DataFrame, target: DataFrame, name: str) -> Data
     o = landed.distinct().agg(F.count(F.lit(1)).alias("o"))
     e = target.agg(F.count(F.lit(1)).alias("e"))
     return check_row(o.crossJoin(e), name, F.col("o"), F.col("e"))
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+_OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
+
+
+def _check(name: str, observed: str, expected: str = "0") -> str:
+    return (f"SELECT '{name}' AS check_name, CAST(({observed}) AS BIGINT) AS observed, CAST(({expected}) AS BIGINT) AS expected, "
+            f"({observed}) = ({expected}) AS passed")
+
+
+NULL_KEY_CHECK_SQL = " UNION ALL ".join([
+    _check("till_item", "SELECT count(*) FROM till_lines WHERE item_id IS NULL"),
+    _check("stock_valid_from", "SELECT count(*) FROM stock_feed WHERE valid_from IS NULL"),
+    _check("invoice_no", "SELECT count(*) FROM invoice_feed WHERE invoice_no IS NULL"),
+    _check("till_item_sign_all", "SELECT count(*) FROM till_lines WHERE item_id IS NULL AND sign IS NULL"),
+    _check("till_item_sign_any", "SELECT count(*) FROM till_lines WHERE item_id IS NULL OR sign IS NULL"),
+])
+
+DUPLICATE_OPEN_KEY_CHECK_SQL = " UNION ALL ".join([
+    _check("item_master_open_key", f"SELECT count(*) FROM (SELECT item_key FROM item_master WHERE valid_to = {_OPEN} GROUP BY 1 HAVING count(*) > 1)"),
+    _check("site_master_open_key", f"SELECT count(*) FROM (SELECT location_key FROM site_master WHERE valid_to = {_OPEN} GROUP BY 1 HAVING count(*) > 1)"),
+])
+
+DUPLICATE_ID_CHECK_SQL = " UNION ALL ".join([
+    _check("item_id", f"SELECT count(*) FROM (SELECT item_id FROM item_master WHERE valid_to = {_OPEN} GROUP BY 1 HAVING count(*) > 1)"),
+    _check("item_id_market", f"SELECT count(*) FROM (SELECT item_id, market FROM item_master WHERE valid_to = {_OPEN} GROUP BY 1, 2 HAVING count(*) > 1)"),
+])
+
+QUALITY_SUITE_SQL = " UNION ALL ".join([
+    _check("events_distinct_ids", "SELECT count(DISTINCT context.event_id) FROM order_events",
+           "SELECT count(*) FROM (SELECT DISTINCT * FROM order_events)"),
+    _check("status_lines_known", "SELECT count(DISTINCT line_id) FROM line_statuses WHERE line_id IN "
+           "(SELECT l.line_id FROM order_events, unnest(\"order\".lines) AS u(l))",
+           "SELECT count(DISTINCT line_id) FROM line_statuses"),
+    _check("invoice_orders_known", "SELECT count(DISTINCT order_id) FROM invoice_feed WHERE order_id IN "
+           "(SELECT \"order\".order_id FROM order_events)", "SELECT count(DISTINCT order_id) FROM invoice_feed"),
+])
+
+LOAD_GATE_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM stock_feed) AS rows,
+  (SELECT count(*) FROM (SELECT item_id, location_id, stock_updated_at FROM stock_feed GROUP BY 1, 2, 3 HAVING count(*) > 1)) AS duplicated_ids)
+SELECT rows, duplicated_ids, rows > 0 AND rows >= 10 AND duplicated_ids <= 10 AS passed FROM c
+"""
+
+REFERENCE_SQL = {
+    "null_key_check": NULL_KEY_CHECK_SQL,
+    "duplicate_open_key_check": DUPLICATE_OPEN_KEY_CHECK_SQL,
+    "duplicate_id_check": DUPLICATE_ID_CHECK_SQL,
+    "quality_suite": QUALITY_SUITE_SQL,
+    "load_gate": LOAD_GATE_SQL,
+}

@@ -99,3 +99,72 @@ def latest_snapshot_rows(df: DataFrame, col: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = read_table(spark, data_dir, "rate_quotes")
     return latest_snapshot_rows(rates, "file_date").select(*rates.columns)
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+_OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
+_CANON = ("CASE WHEN regexp_full_match(trim({0}), '[0-9]+') THEN CASE WHEN ltrim(trim({0}), '0') = '' THEN '0' "
+          "ELSE ltrim(trim({0}), '0') END ELSE trim({0}) END")
+
+DIMENSION_CURRENT_ROWS_SQL = f"""
+SELECT item_key, item_id, market, delete_flag, valid_from, valid_to, count(*) OVER (PARTITION BY item_key) AS open_rows
+FROM item_master WHERE valid_to = {_OPEN}
+"""
+
+DIMENSION_AS_OF_SQL = """
+SELECT item_key, item_id, market, delete_flag, valid_from, valid_to FROM item_master
+WHERE valid_from <= TIMESTAMP '2021-06-01' AND TIMESTAMP '2021-06-01' <= valid_to
+"""
+
+PREFERRED_DIMENSION_LOOKUP_SQL = f"""
+WITH p AS (SELECT item_id, arg_max(item_key, (delete_flag IS DISTINCT FROM 'Y', valid_from, item_key)) AS item_key FROM item_master GROUP BY 1),
+s AS (SELECT DISTINCT {_CANON.format('item_id')} AS item_id FROM stock_feed)
+SELECT s.item_id, coalesce(p.item_key, -1) AS item_key FROM s LEFT JOIN p USING (item_id)
+"""
+
+INTERVAL_CLOSING_SQL = f"""
+SELECT location_key, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY location_key ORDER BY valid_from) - INTERVAL 1 SECOND, {_OPEN}) AS new_valid_to
+FROM (SELECT DISTINCT location_key, valid_from FROM site_master)
+"""
+
+SITE_KEY_LOOKUP_ALTERNATIVES_SQL = f"""
+WITH s AS (SELECT DISTINCT site FROM forecast_feed),
+st AS (SELECT location_id, max(location_key) AS k FROM site_master WHERE valid_to = {_OPEN} AND location_type = 'STORE' GROUP BY 1),
+wh AS (SELECT location_id, max(location_key) AS k FROM site_master WHERE valid_to = {_OPEN} AND location_type IN ('WAREHOUSE', 'DC') GROUP BY 1)
+SELECT s.site, coalesce(st.k, -1) AS store_key, coalesce(wh.k, -1) AS warehouse_key,
+  CASE WHEN st.k IS NOT NULL THEN 'STORE' WHEN wh.k IS NOT NULL THEN 'WAREHOUSE' ELSE 'UNKNOWN' END AS site_type
+FROM s LEFT JOIN st ON st.location_id = s.site LEFT JOIN wh ON wh.location_id = s.site
+"""
+
+ID_CANONICALISATION_SQL = f"""
+WITH r AS (SELECT item_id AS raw FROM stock_feed UNION SELECT item AS raw FROM forecast_feed),
+c AS (SELECT raw, trim(raw) AS trimmed, {_CANON.format('raw')} AS canonical FROM r WHERE raw IS NOT NULL)
+SELECT raw, trimmed, canonical, CASE WHEN length(canonical) >= 4 THEN canonical ELSE lpad(canonical, 4, '0') END AS padded,
+  CASE WHEN regexp_full_match(canonical, '[0-9]+') THEN TRY_CAST(canonical AS BIGINT) END AS numeric
+FROM c
+"""
+
+LATEST_PER_KEY_SQL = """
+WITH f AS (SELECT brand, trim(item) AS item, site, week, updated, sales_units, sales_value, receipts_units, on_order_units,
+             eop_units, markdown_value FROM forecast_feed)
+SELECT 'top' AS mode, brand, item, site, week, updated, sales_units FROM (
+  SELECT *, row_number() OVER (PARTITION BY brand, item, site, week ORDER BY updated DESC, sales_units DESC, sales_value DESC,
+    receipts_units DESC, on_order_units DESC, eop_units DESC, markdown_value DESC) AS rn FROM f) WHERE rn = 1
+UNION ALL
+SELECT 'ties', brand, item, site, week, updated, sales_units FROM (
+  SELECT *, max(updated) OVER (PARTITION BY brand, item, site, week) AS m FROM f) WHERE updated = m
+"""
+
+LATEST_SNAPSHOT_SQL = "SELECT * FROM rate_quotes WHERE file_date = (SELECT max(file_date) FROM rate_quotes)"
+
+REFERENCE_SQL = {
+    "dimension_current_rows": DIMENSION_CURRENT_ROWS_SQL,
+    "dimension_as_of": DIMENSION_AS_OF_SQL,
+    "preferred_dimension_lookup": PREFERRED_DIMENSION_LOOKUP_SQL,
+    "interval_closing": INTERVAL_CLOSING_SQL,
+    "site_key_lookup_alternatives": SITE_KEY_LOOKUP_ALTERNATIVES_SQL,
+    "id_canonicalisation": ID_CANONICALISATION_SQL,
+    "latest_per_key": LATEST_PER_KEY_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+}
