@@ -65,3 +65,38 @@ def site_attribute_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("updated", F.trim("value").alias("v"))).alias("_rv_c"))
     return current.groupBy("site", "brand").agg(
         *[F.max(F.when(F.col("name") == name, F.col("_rv_c.v"))).alias(col) for col, name in WIDE_COLUMNS.items()])
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+_OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
+
+
+def _history_sql(kind_filter: str, key: str, extra: str) -> str:
+    return f"""
+WITH r AS (SELECT site, brand, item, name, try_strptime(trim(updated), '%Y%m%d%H%M%S') AS valid_from, max(trim(value)) AS value
+           FROM (SELECT DISTINCT * FROM site_attributes) WHERE {kind_filter} GROUP BY 1, 2, 3, 4, 5),
+s AS (SELECT location_id, max(location_key) AS k FROM site_master WHERE valid_to = {_OPEN} GROUP BY 1)
+SELECT dense_rank() OVER (ORDER BY r.site NULLS FIRST, brand NULLS FIRST, item NULLS FIRST, name NULLS FIRST) AS {key},
+  r.site, {extra} brand, item, {"CASE WHEN item IS NULL THEN 'SITE' ELSE 'ITEM_SITE' END AS grain," if key == 'attribute_key' else ''}
+  name, value, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY r.site, brand, item, name ORDER BY valid_from) - INTERVAL 1 SECOND, {_OPEN}) AS valid_to
+FROM r LEFT JOIN s ON s.location_id = r.site
+"""
+
+
+SITE_ATTRIBUTE_HISTORY_SQL = _history_sql("kind = 'ATTRIBUTE'", "attribute_key", "coalesce(s.k, -1) AS site_key,")
+ITEM_SITE_GROUP_HISTORY_SQL = _history_sql("kind = 'GROUP' AND item IS NOT NULL", "group_key", "")
+
+SITE_ATTRIBUTE_WIDE_SQL = f"""
+WITH c AS (SELECT site, brand, name, v FROM (SELECT site, brand, name, trim(value) AS v, row_number() OVER (
+             PARTITION BY site, brand, name ORDER BY updated DESC, trim(value) DESC NULLS LAST) AS rn
+           FROM site_attributes WHERE kind = 'ATTRIBUTE' AND item IS NULL) WHERE rn = 1)
+SELECT site, brand, {', '.join(f"max(v) FILTER (WHERE name = '{n}') AS {c}" for c, n in WIDE_COLUMNS.items())}
+FROM c GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "site_attribute_history": SITE_ATTRIBUTE_HISTORY_SQL,
+    "item_site_group_history": ITEM_SITE_GROUP_HISTORY_SQL,
+    "site_attribute_wide": SITE_ATTRIBUTE_WIDE_SQL,
+}

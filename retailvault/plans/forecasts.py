@@ -64,3 +64,35 @@ def weekly_forecast_full_reload(spark: SparkSession, data_dir: str, old_before:
     new = full_reload(latest, old, ID, "forecast_key").select("forecast_key", *ID, "sales_units", "eop_units")
     # Keys are computed from the old table before it is replaced.
     return write_stage(new, f"{work}/new")
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+_OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
+_MEASURES_SQL = ", ".join(f"TRY_CAST(trim({m}) AS DECIMAL(15,4)) AS {m}" for m in MEASURES)
+_DESC = ", ".join(f"{m} DESC NULLS LAST" for m in MEASURES)
+_ROWS = f"""t AS (SELECT DISTINCT brand, trim(item) AS item, site, CAST(try_strptime(trim(week), '%m/%d/%Y') AS DATE) AS week_start,
+      try_strptime(trim(updated), '%Y%m%d%H%M%S') AS valid_from, {_MEASURES_SQL} FROM (SELECT DISTINCT * FROM forecast_feed)),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY brand, item, site, week_start, valid_from ORDER BY {_DESC}) AS rn
+      FROM t) WHERE rn = 1)"""
+_IDS = "brand NULLS FIRST, item NULLS FIRST, site NULLS FIRST, week_start NULLS FIRST"
+
+WEEKLY_FORECAST_HISTORY_SQL = f"""
+WITH {_ROWS}
+SELECT dense_rank() OVER (ORDER BY {_IDS}) AS forecast_key, brand, item, site, week_start, {', '.join(MEASURES)}, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY brand, item, site, week_start ORDER BY valid_from) - INTERVAL 1 SECOND, {_OPEN}) AS valid_to
+FROM k
+"""
+
+WEEKLY_FORECAST_FULL_RELOAD_SQL = f"""
+WITH {_ROWS},
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY brand, item, site, week_start ORDER BY valid_from DESC NULLS LAST, {_DESC}) AS n
+      FROM k) WHERE n = 1)
+SELECT row_number() OVER (ORDER BY coalesce(week_start < DATE '2022-07-01', false) DESC, {_IDS}) AS forecast_key,
+  brand, item, site, week_start, sales_units, eop_units
+FROM l
+"""
+
+REFERENCE_SQL = {
+    "weekly_forecast_history": WEEKLY_FORECAST_HISTORY_SQL,
+    "weekly_forecast_full_reload": WEEKLY_FORECAST_FULL_RELOAD_SQL,
+}

@@ -53,3 +53,25 @@ def partner_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "partner_locations")
     first = write_stage(merge_partner_locations(None, rows), f"{work}/v1")
     return write_stage(merge_partner_locations(first, rows), f"{work}/v2")
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+PARTNER_LOCATION_DIMENSION_SQL = """
+WITH t AS (SELECT trim(partner) AS partner, trim(location_id) AS lid, trim(location_name) AS location_name,
+             upper(trim(location_type)) AS location_type, trim(channel) AS channel, trim(country) AS country, trim(state) AS state,
+             trim(currency) AS currency,
+             CAST(coalesce(try_strptime(trim(open_date), '%m/%d/%Y'), try_strptime(trim(open_date), '%Y-%m-%d')) AS DATE) AS open_date
+           FROM partner_stores),
+r AS (SELECT DISTINCT partner || '-' || CASE WHEN regexp_full_match(lid, '[0-9]+') THEN
+        CASE WHEN ltrim(lid, '0') = '' THEN '0' ELSE ltrim(lid, '0') END ELSE lid END AS location_id,
+        partner, location_name, location_type, channel, country, state, currency, open_date FROM t),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY open_date DESC NULLS LAST,
+        location_name DESC NULLS LAST, partner DESC NULLS LAST, location_type DESC NULLS LAST, channel DESC NULLS LAST,
+        country DESC NULLS LAST, state DESC NULLS LAST, currency DESC NULLS LAST) AS rn FROM r) WHERE rn = 1)
+SELECT dense_rank() OVER (ORDER BY location_id) AS location_key, location_id, partner, location_name, location_type, channel,
+  country, state, currency, open_date, coalesce(CAST(open_date AS TIMESTAMP), TIMESTAMP '1900-01-01') AS valid_from,
+  TIMESTAMP '9999-12-31 23:59:59' AS valid_to
+FROM k
+"""
+
+REFERENCE_SQL = {"partner_location_dimension": PARTNER_LOCATION_DIMENSION_SQL}

@@ -72,3 +72,31 @@ def daily_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_per(pairs, [*pair, "effective_date"], ["loaded_at"], ["rate"])
     out = rate_intervals(latest, pair, "effective_date", "end_date", 1)
     return out.select(*pair, "rate", "effective_date", "end_date")
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+EXCHANGE_RATE_HISTORY_SQL = """
+WITH r AS (SELECT 'USD' AS from_currency, currency AS to_currency, TRY_CAST(trim(rate) AS DECIMAL(15,8)) AS rate,
+             CAST(strptime(file_date, '%Y%m%d') AS DATE) AS start_date, loaded_at FROM (SELECT DISTINCT * FROM rate_quotes)),
+k AS (SELECT from_currency, to_currency, start_date, arg_max(rate, (loaded_at, rate)) AS rate FROM r WHERE rate IS NOT NULL GROUP BY 1, 2, 3)
+SELECT 'SPOT' AS rate_type, from_currency, to_currency, rate, start_date,
+  coalesce(lead(start_date) OVER (PARTITION BY from_currency, to_currency ORDER BY start_date), DATE '9999-12-31') AS end_date
+FROM k
+"""
+
+DAILY_EXCHANGE_RATES_SQL = """
+WITH q AS (SELECT DISTINCT * FROM rate_quotes WHERE currency <> 'USD'),
+r AS (SELECT 'USD' AS from_currency, currency AS to_currency, TRY_CAST(trim(rate) AS DECIMAL(15,8)) AS rate, file_date, loaded_at FROM q
+      UNION ALL
+      SELECT currency, 'USD', TRY_CAST(trim(inverse_rate) AS DECIMAL(15,8)), file_date, loaded_at FROM q),
+k AS (SELECT from_currency, to_currency, CAST(strptime(file_date, '%Y%m%d') AS DATE) - 1 AS effective_date,
+        arg_max(rate, (loaded_at, rate)) AS rate FROM r WHERE rate IS NOT NULL GROUP BY 1, 2, 3)
+SELECT from_currency, to_currency, rate, effective_date,
+  coalesce(lead(effective_date) OVER (PARTITION BY from_currency, to_currency ORDER BY effective_date) - 1, DATE '9999-12-31') AS end_date
+FROM k
+"""
+
+REFERENCE_SQL = {
+    "exchange_rate_history": EXCHANGE_RATE_HISTORY_SQL,
+    "daily_exchange_rates": DAILY_EXCHANGE_RATES_SQL,
+}

@@ -116,3 +116,8 @@ SELECT 'drop_unchanged' AS mode, user_id, ts, event_id, state FROM l WHERE rn =
 UNION ALL
 SELECT 'first_state' AS mode, user_id, ts, event_id, state FROM l WHERE srn = 1
 """
+
+REFERENCE_SQL = {
+    "customer_state_history": CUSTOMER_STATE_HISTORY_SQL,
+    "state_collapse": STATE_COLLAPSE_SQL,
+}
