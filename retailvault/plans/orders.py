@@ -93,7 +93,7 @@ def order_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = merge_header_history(None, rows)
     history = with_location(history, read_table(spark, data_dir, "site_master"))
     staged = write_stage(history.select(*HEADER_COLUMNS, "event_id"), scratch_path(spark, "order_header"),
-                         partition_by=["order_date"])
+                         partition_by=["order_date"], cluster_by=["order_id"])
     return staged.select(*HEADER_COLUMNS)
 
 
@@ -286,7 +286,8 @@ def order_event_arrival_slice(spark: SparkSession, data_dir: str, checkpoint: st
     cp = ts_lit(checkpoint) if checkpoint else F.lit(bounds["lo"]).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
     nw = ts_lit(now) if now else F.lit(bounds["hi"]).cast("timestamp_ntz") + F.expr("INTERVAL 10 MINUTES")
     work = scratch_path(spark, "arrival_slice")
-    landed = write_stage(arrival_slice(ev, cp, nw), f"{work}/landed", partition_by=["event_type", "arrival_hour"])
+    landed = write_stage(arrival_slice(ev, cp, nw), f"{work}/landed", partition_by=["event_type", "arrival_hour"],
+                         cluster_by=["arrived_at"])
     mark = landed.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"))
     mark_row = mark.collect()[0]
     sliced = arrival_slice(ev, cp, nw).count()

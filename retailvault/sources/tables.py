@@ -18,11 +18,17 @@ def read_table(spark: SparkSession, data_dir_or_name: str, name: str | None = No
     return spark.table(data_dir_or_name)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+                cluster_by: list[str] | None = None) -> DataFrame:
     """Replace (or append to) a staged Parquet table and return a reader over it.
 
-    Reading the written copy cuts the lineage; later steps read files, not the plan.
+    Reading the written copy cuts the lineage; later steps read files, not the plan.  A
+    partitioned write is first range-partitioned on the partition columns plus ``cluster_by``
+    (an id), so each task writes few partition folders and a large partition value still
+    spreads over several tasks.
     """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
