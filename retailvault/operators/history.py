@@ -184,11 +184,12 @@ def scd2_merge(
 
     An open version of an entity in ``changes`` whose start is before the entity's
     earliest staged start ends at that staged start minus ``gap`` (and its update
-    time becomes ``run_ts``).  Staged rows are inserted as given; a staged row whose
-    (id, start) already exists with identical values is skipped, so replaying the
-    same merge changes nothing.
+    time becomes ``run_ts``).  Staged rows are inserted open.  A staged row whose
+    (id, start) already exists corrects that version in place (its end is kept), so
+    replaying the same merge changes nothing and a re-sent correction leaves one version.
     """
     ids = list(ids)
+    keys = [*ids, start]
     first_start = changes.groupBy(*ids).agg(F.min(start).alias("_rv_first"))
     flagged = target.join(first_start, ids, "left")
     closes = (F.col(end) == open_end()) & F.col("_rv_first").isNotNull() & (F.col(start) < F.col("_rv_first"))
@@ -198,8 +199,11 @@ def scd2_merge(
         closed = closed.withColumn(updated, F.when(closes, ts_lit(run_ts)).otherwise(F.col(updated)))
     closed = closed.drop("_rv_first").select(*target.columns)
     staged = changes.select(*closed.columns)
-    fresh = staged.join(closed.select(*ids, start), on=[*ids, start], how="left_anti")
-    return closed.unionByName(fresh)
+    kept = closed.join(staged.select(*keys), keys, "left_anti")
+    existing_end = closed.select(*keys, F.col(end).alias("_rv_end"))
+    placed = staged.join(existing_end, keys, "left").withColumn(end, F.coalesce(F.col("_rv_end"), F.col(end))) \
+        .select(*closed.columns)
+    return kept.unionByName(placed)
 
 
 def upsert_versions(
