@@ -197,3 +197,23 @@ def test_composite_null_check_modes(spark):
 def test_gate_raises_on_tiny_frame(spark):
     with pytest.raises(GateError):
         enforce_gate(spark.range(3), min_rows=10)
+
+
+def test_shape_helpers(spark):
+    from retailvault.operators import shape
+
+    nested = spark.createDataFrame([(("x", 1),)], "o struct<a string, b int>")
+    flat = shape.flatten_paths(nested, {"a": "o.a", "missing": "o.zzz"}, {"missing": "int"})
+    assert flat.dtypes == [("a", "string"), ("missing", "int")] and flat.collect()[0].missing is None
+    mapped = shape.map_columns(nested.select("o.*"), {"id": "a", "n": "b", "gone": "nope"}, {"source": "OMS"},
+                               run_ts="2022-01-01 00:00:00")
+    assert set(mapped.columns) == {"id", "n", "gone", "source", "valid_to", "inserted_at", "updated_at"}
+    a = spark.createDataFrame([("k", ts(1), "old")], "k string, t timestamp_ntz, v string")
+    b = spark.createDataFrame([("k", ts(2), "new"), ("m", ts(1), "only_b")], "k string, t timestamp_ntz, v string")
+    assert {(r.k, r.v) for r in shape.prefer_newer(a, b, ["k"], "t", ["v"]).collect()} == {("k", "new"), ("m", "only_b")}
+    prim = spark.createDataFrame([("k", " ", "p")], "k string, c1 string, c2 string")
+    sec = spark.createDataFrame([("k", "s1", "s2")], "k string, c1 string, c2 string")
+    assert [(r.c1, r.c2) for r in shape.fill_from(prim, sec, ["k"], ["c1", "c2"]).collect()] == [("s1", "p")]
+    attrs = spark.createDataFrame([("s", "A", "1"), ("s", "B", "2")], "s string, n string, v string")
+    wide = shape.pivot_attributes(attrs, ["s"], "n", "v").collect()[0]
+    assert (wide.A, wide.B) == ("1", "2")
