@@ -34,10 +34,10 @@ def event_header(events: DataFrame) -> DataFrame:
     )
 
 
-def event_lines(events: DataFrame, distinct_events: bool = True) -> DataFrame:
-    """One row per (event, line element); events without lines give no rows."""
-    src = events.distinct() if distinct_events else events
-    head = event_header(src)
+def event_lines(events: DataFrame) -> DataFrame:
+    """One row per (event row, line element); events without lines give no rows.  Callers that
+    pick the latest event per line are unaffected by repeated event rows."""
+    head = event_header(events)
     return head.select(
         "event_id", "event_ts", "event_type", "arrived_at", "order_id", "document_type", "brand", "market",
         F.explode("lines").alias("line"),

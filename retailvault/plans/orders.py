@@ -48,8 +48,9 @@ def events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_events(events: DataFrame) -> DataFrame:
     """Sales and return snapshots, one per (order, event time): drop-ship updates and other
-    document types are skipped; re-deliveries collapse; the latest arrival (then event id) wins."""
-    head = event_header(events.distinct())
+    document types are skipped; the latest arrival (then event id) wins, so re-delivered copies
+    collapse without a shuffle of whole nested rows."""
+    head = event_header(events)
     head = head.filter(F.col("document_type").isin(SALE_TYPES) & (F.col("event_type") != "DROPSHIP_UPDATE")
                        & F.col("event_ts").isNotNull())
     return keep_latest(head, ["order_id", "event_ts"], [F.col("arrived_at").desc(), F.col("event_id").desc()])
@@ -162,8 +163,11 @@ def order_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Original lines named by return events, with the original line's latest sold quantity."""
-    head = event_header(events_table(spark, data_dir).distinct())
+    """Original lines named by return events, with the original line's latest sold quantity.
+
+    Repeated event rows need no de-duplication: the sold quantity is a latest pick and the
+    output is distinct."""
+    head = event_header(events_table(spark, data_dir))
     returns = (head.filter(F.col("document_type") == RETURN_TYPE)
                .select("event_id", F.col("order_id").alias("return_order_id"), F.explode("returns").alias("r"))
                .select("event_id", "return_order_id", F.col("r.order_id").alias("original_order_id"),
@@ -199,7 +203,9 @@ CHARGE_SPEC = HistorySpec(ids=("line_id", "name", "category"), tracked=("amount"
 
 
 def charge_rows(events: DataFrame) -> DataFrame:
-    head = event_header(events.distinct()).filter(F.col("event_ts").isNotNull())
+    """One charge per (identity, event): the largest amount among the event's elements (repeated
+    event rows fold into the same maximum)."""
+    head = event_header(events).filter(F.col("event_ts").isNotNull())
     lines = head.select("event_ts", "event_id", F.explode("lines").alias("l"))
     charges = lines.select("event_ts", "event_id", F.col("l.line_id").alias("line_id"), F.explode(F.col("l.charges")).alias("c"))
     return charges.groupBy("line_id", F.col("c.name").alias("name"), F.col("c.category").alias("category"),
@@ -230,6 +236,7 @@ def order_contact_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_header_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry an order's last known market and order date into later events where they are missing."""
+    # One row per distinct event row: rows differing anywhere stay separate.
     head = event_header(events_table(spark, data_dir).distinct())
     w = Window.partitionBy("order_id").orderBy("event_ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
     return head.select(
