@@ -80,6 +80,22 @@ def keep_latest(df: DataFrame, keys: Sequence, order: Sequence) -> DataFrame:
     return df.withColumn("_rv_rn", F.row_number().over(w)).filter("_rv_rn = 1").drop("_rv_rn")
 
 
+def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = True) -> DataFrame:
+    """One row per key: the row greatest (or least) by ``order``, remaining columns breaking ties.
+
+    A grouped ``max(struct)`` with partial aggregation, so a hot key is reduced on the map side
+    before the shuffle instead of being sorted whole in one task.  NULLs order first ascending
+    and last descending, as in a sort.
+    """
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    fields = [*order, *rest]
+    pick = F.struct(*[F.col(c) for c in fields])
+    agg = (F.max(pick) if descending else F.min(pick)).alias("_rv_pick")
+    out = df.groupBy(*keys).agg(agg)
+    return out.select(*keys, *[F.col(f"_rv_pick.`{c}`").alias(c) for c in fields]).select(*df.columns)
+
+
 def keep_top_ties(df: DataFrame, keys: Sequence, order: Sequence) -> DataFrame:
     """Every row ranked first per key, ties kept."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailvault.functions.constants import UNKNOWN_KEY, open_end, ts_lit
 from retailvault.functions.ids import canonical_id, pad_id
-from retailvault.operators.history import close_intervals, current_rows, keep_latest, keep_top_ties, valid_at
+from retailvault.operators.history import close_intervals, current_rows, keep_top_ties, latest_by, valid_at
 from retailvault.operators.lookups import key_map, lookup_key
 from retailvault.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "forecast_feed").withColumn("item", F.trim("item"))
     key = ["brand", "item", "site", "week"]
     cols = ["brand", "item", "site", "week", "updated", "sales_units"]
-    top = keep_latest(feed, key, [F.col(c).desc() for c in ["updated", *MEASURES]])
+    top = latest_by(feed, key, ["updated", *MEASURES])
     ties = keep_top_ties(feed, key, [F.col("updated").desc()])
     return (top.select(F.lit("top").alias("mode"), *cols)
             .unionByName(ties.select(F.lit("ties").alias("mode"), *cols)))

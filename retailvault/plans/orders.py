@@ -15,7 +15,7 @@ from retailvault.functions.constants import UNKNOWN_KEY, open_end, ts_lit
 from retailvault.functions.numbers import lenient_decimal
 from retailvault.functions.text import blank_to_null, first_non_blank
 from retailvault.functions.times import date_from_id, hour_key, parse_iso_ts
-from retailvault.operators.history import HistorySpec, build_history, keep_latest, rebuild_versions
+from retailvault.operators.history import HistorySpec, build_history, latest_by, rebuild_versions
 from retailvault.operators.keys import assign_entity_keys
 from retailvault.operators.lookups import key_map, lookup_key
 from retailvault.plans.events import event_header
@@ -53,7 +53,7 @@ def sales_events(events: DataFrame) -> DataFrame:
     head = event_header(events)
     head = head.filter(F.col("document_type").isin(SALE_TYPES) & (F.col("event_type") != "DROPSHIP_UPDATE")
                        & F.col("event_ts").isNotNull())
-    return keep_latest(head, ["order_id", "event_ts"], [F.col("arrived_at").desc(), F.col("event_id").desc()])
+    return latest_by(head, ["order_id", "event_ts"], ["arrived_at", "event_id"])
 
 
 def header_rows(events: DataFrame) -> DataFrame:
