@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailvault.functions.constants import open_end
+from retailvault.operators.history import join_ids
 
 
 def detect_changes(batch: DataFrame, target: DataFrame, ids: Sequence[str], tracked: Sequence[str],
@@ -23,7 +24,7 @@ def detect_changes(batch: DataFrame, target: DataFrame, ids: Sequence[str], trac
     if key:
         cols.append(F.col(key).alias("_rv_key"))
     cur = current.select(*cols).dropDuplicates(list(ids))
-    joined = batch.join(cur, list(ids), "left")
+    joined = join_ids(batch, cur, list(ids), "left")
     changed = F.col("_rv_cur").isNull() | ~F.col("_rv_cur").eqNullSafe(F.struct(*tracked))
     out = joined.filter(changed)
     if flag:

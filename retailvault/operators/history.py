@@ -48,6 +48,18 @@ class HistorySpec:
     extra: dict = field(default_factory=dict)
 
 
+def join_ids(df: DataFrame, other: DataFrame, ids: Sequence[str], how: str) -> DataFrame:
+    """Join ``df`` to ``other`` on ``ids`` with NULL equal to NULL (composite ids may have NULL
+    parts).  Columns of ``other`` other than the ids are kept for non-semi joins."""
+    renamed = other.select(*[F.col(c).alias(f"_rv_j_{c}") for c in ids], *[c for c in other.columns if c not in ids])
+    cond = None
+    for c in ids:
+        part = df[c].eqNullSafe(renamed[f"_rv_j_{c}"])
+        cond = part if cond is None else cond & part
+    out = df.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_rv_j_{c}" for c in ids])
+
+
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -149,7 +161,7 @@ def valid_at(df: DataFrame, at, start: str = "valid_from", end: str = "valid_to"
 
 def touched(target: DataFrame, batch: DataFrame, ids: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Target rows of entities present in ``batch`` (semi join), or absent from it (anti join)."""
-    return target.join(batch.select(*ids).distinct(), on=list(ids), how=how)
+    return join_ids(target, batch.select(*ids).distinct(), list(ids), how)
 
 
 def rebuild_versions(
@@ -172,11 +184,11 @@ def rebuild_versions(
     cols = list(columns)
     ids = list(spec.ids)
     touched_ids = new_rows.select(*ids).distinct()
-    untouched = target.join(touched_ids, ids, "left_anti")
+    untouched = join_ids(target, touched_ids, ids, "left_anti")
     if archive is not None:
-        candidates = archive.join(touched_ids, ids, "left_semi").select(*cols).distinct()
+        candidates = join_ids(archive, touched_ids, ids, "left_semi").select(*cols).distinct()
     else:
-        stored = target.join(touched_ids, ids, "left_semi").select(*cols)
+        stored = join_ids(target, touched_ids, ids, "left_semi").select(*cols)
         candidates = stored.unionByName(new_rows.select(*cols)).distinct()
     rebuilt = build_history(candidates, spec)
     if spec.key:
@@ -207,7 +219,7 @@ def scd2_merge(
     ids = list(ids)
     keys = [*ids, start]
     first_start = changes.groupBy(*ids).agg(F.min(start).alias("_rv_first"))
-    flagged = target.join(first_start, ids, "left")
+    flagged = join_ids(target, first_start, ids, "left")
     closes = (F.col(end) == open_end()) & F.col("_rv_first").isNotNull() & (F.col(start) < F.col("_rv_first"))
     new_end = F.col("_rv_first") - F.expr(f"INTERVAL {gap}") if gap else F.col("_rv_first")
     closed = flagged.withColumn(end, F.when(closes, new_end).otherwise(F.col(end)))
@@ -215,9 +227,9 @@ def scd2_merge(
         closed = closed.withColumn(updated, F.when(closes, ts_lit(run_ts)).otherwise(F.col(updated)))
     closed = closed.drop("_rv_first").select(*target.columns)
     staged = changes.select(*closed.columns)
-    kept = closed.join(staged.select(*keys), keys, "left_anti")
+    kept = join_ids(closed, staged.select(*keys), keys, "left_anti")
     existing_end = closed.select(*keys, F.col(end).alias("_rv_end"))
-    placed = staged.join(existing_end, keys, "left").withColumn(end, F.coalesce(F.col("_rv_end"), F.col(end))) \
+    placed = join_ids(staged, existing_end, keys, "left").withColumn(end, F.coalesce(F.col("_rv_end"), F.col(end))) \
         .select(*closed.columns)
     return kept.unionByName(placed)
 

@@ -217,3 +217,14 @@ def test_shape_helpers(spark):
     attrs = spark.createDataFrame([("s", "A", "1"), ("s", "B", "2")], "s string, n string, v string")
     wide = shape.pivot_attributes(attrs, ["s"], "n", "v").collect()[0]
     assert (wide.A, wide.B) == ("1", "2")
+
+
+def test_rebuild_with_null_id_part_is_idempotent(spark):
+    spec = HistorySpec(ids=("a", "b"), tracked=("state",), gap="1 second", key="k")
+    rows = spark.createDataFrame([(None, "x", ts(1), "A"), (None, "x", ts(2), "B")],
+                                 "a string, b string, valid_from timestamp_ntz, state string")
+    from retailvault.operators.history import load_snapshot
+
+    once = load_snapshot(None, rows, spec, ["a", "b", "valid_from", "state"])
+    twice = load_snapshot(once, rows, spec, ["a", "b", "valid_from", "state"])
+    assert sorted(once.collect()) == sorted(twice.collect()) and twice.count() == 2
