@@ -81,7 +81,13 @@ def drop_unchanged(df: DataFrame, ids: Sequence[str], order: Sequence, tracked:
 
 
 def keep_first_state(df: DataFrame, ids: Sequence[str], order: Sequence, tracked: Sequence[str]) -> DataFrame:
-    """Keep only the earliest row of each distinct tracked state of an entity (A,B,A keeps A,B)."""
+    """Keep only the earliest row of each distinct tracked state of an entity (A,B,A keeps A,B).
+
+    With column-name ordering this is a grouped ``min(struct)`` (partial aggregation, so a hot
+    entity is reduced before the shuffle); other orderings use a window.
+    """
+    if all(isinstance(c, str) for c in order):
+        return latest_by(df, [*ids, *tracked], [c for c in order if c not in (*ids, *tracked)], descending=False)
     w = Window.partitionBy(*ids, *tracked).orderBy(*_cols(order))
     return df.withColumn("_rv_rn", F.row_number().over(w)).filter("_rv_rn = 1").drop("_rv_rn")
 
