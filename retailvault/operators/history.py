@@ -319,3 +319,69 @@ def restate_from(target: DataFrame, links: DataFrame, ids: Sequence[str], cols:
         copies = copies.withColumn(c, F.col(f"_rv_new_{c}"))
     copies = copies.withColumn(start, ts_lit(run_ts)).withColumn(end, open_end()).select(*target.columns)
     return scd2_merge(target, copies, ids, start, end, gap)
+
+
+# ---------------------------------------------------------------------------------------------
+# Skew-safe versions for feeds whose entities can be hot (one entity holding a large share of
+# all rows).  A window partitioned by entity sends a hot entity to one task; here such entities
+# are split by the day of their start, the window runs per (entity, day), and each day's edge
+# row is carried into the neighbouring day as a synthetic row, so the result is unchanged.
+
+HOT_ENTITY_ROWS = 1_000_000
+
+
+def _neighbour_by_segment(df: DataFrame, ids: Sequence[str], order: Sequence[str], value: Column, kind: str,
+                          out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (``kind='prev'``) or next row of the same entity in
+    ``order``, computed per (entity, day of ``order[0]``) with the day edges carried across."""
+    ids, order = list(ids), list(order)
+    prev = kind == "prev"
+    d = (df.withColumn("_rv_seg", F.to_date(F.col(order[0]))).withColumn("_rv_val", value)
+         .withColumn("_rv_rank", F.lit(1)).withColumn("_rv_carry", F.lit(False)))
+    pick = F.struct(*[F.col(c) for c in order], F.col("_rv_val").alias("_rv_val"))
+    edges = d.groupBy(*ids, "_rv_seg").agg((F.max(pick) if prev else F.min(pick)).alias("_rv_edge"))
+    gw = Window.partitionBy(*ids).orderBy("_rv_seg")
+    step = F.lead if prev else F.lag
+    carry = (edges.withColumn("_rv_has", step(F.lit(1)).over(gw).isNotNull())
+             .withColumn("_rv_target", step("_rv_seg").over(gw)).filter("_rv_has")
+             .select(*ids, F.col("_rv_target").alias("_rv_seg"), F.col("_rv_edge._rv_val").alias("_rv_val"),
+                     F.lit(0 if prev else 2).alias("_rv_rank"), F.lit(True).alias("_rv_carry")))
+    both = d.unionByName(carry, allowMissingColumns=True)
+    w = Window.partitionBy(*ids, "_rv_seg").orderBy("_rv_rank", *order)
+    fn = F.lag if prev else F.lead
+    res = both.withColumn(out, fn("_rv_val").over(w)).filter(~F.col("_rv_carry"))
+    return res.drop("_rv_seg", "_rv_val", "_rv_rank", "_rv_carry")
+
+
+def _build_segmented(df: DataFrame, spec: HistorySpec) -> DataFrame:
+    order = [spec.start, *spec.order]
+    state = F.struct(*[F.col(c) for c in spec.tracked])
+    if spec.collapse == "unchanged":
+        flagged = _neighbour_by_segment(df, spec.ids, order, state, "prev", "_rv_prev")
+        df = flagged.filter(F.col("_rv_prev").isNull() | ~F.col("_rv_prev").eqNullSafe(state)).drop("_rv_prev")
+    elif spec.collapse == "first_state":
+        df = keep_first_state(df, spec.ids, order, spec.tracked)
+    closed = _neighbour_by_segment(df, spec.ids, order, F.col(spec.start), "next", "_rv_next")
+    nxt = F.col("_rv_next")
+    end = nxt - F.expr(f"INTERVAL {spec.gap}") if spec.gap else nxt
+    return closed.withColumn(spec.end, F.coalesce(end, open_end())).drop("_rv_next")
+
+
+def build_history_skew_safe(df: DataFrame, spec: HistorySpec, hot_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
+    """``build_history`` that keeps hot entities out of single tasks.
+
+    Entities with more than ``hot_rows`` rows are found with one partial aggregate; there are at
+    most (total rows / ``hot_rows``) of them, a bound that makes broadcasting their ids safe.
+    Those entities take the day-segmented path, the rest the plain windows.  The input is
+    materialised once because it is read by the count and by both paths.
+    """
+    if not all(isinstance(c, str) for c in spec.order):
+        return build_history(df, spec)
+    from retailvault.session import materialize
+
+    rows = materialize(df)
+    hot = rows.groupBy(*spec.ids).count().filter(F.col("count") > hot_rows).select(*spec.ids)
+    hot_b = F.broadcast(hot)
+    cold = build_history(join_ids(rows, hot_b, list(spec.ids), "left_anti"), spec)
+    heavy = _build_segmented(join_ids(rows, hot_b, list(spec.ids), "left_semi"), spec)
+    return cold.unionByName(heavy.select(*cold.columns))

@@ -228,3 +228,23 @@ def test_rebuild_with_null_id_part_is_idempotent(spark):
     once = load_snapshot(None, rows, spec, ["a", "b", "valid_from", "state"])
     twice = load_snapshot(once, rows, spec, ["a", "b", "valid_from", "state"])
     assert sorted(once.collect()) == sorted(twice.collect()) and twice.count() == 2
+
+
+@pytest.mark.parametrize("hot_rows", [3, 50])
+@pytest.mark.parametrize("collapse", ["unchanged", "first_state", "none"])
+def test_skew_safe_build_equals_plain_build(spark, collapse, hot_rows):
+    from retailvault.operators.history import build_history_skew_safe
+
+    spec = HistorySpec(ids=("id",), tracked=("state",), order=("n",), gap="1 second", collapse=collapse)
+    # Made-up change log: one entity spans many days with repeats and same-time ties; a second is small.
+    df = spark.range(0, 400).select(
+        F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("id"),
+        (F.lit(dt.datetime(2022, 1, 1)) + F.expr("make_dt_interval(0, 0, 0, 0)") +
+         (F.col("id") * 5400).cast("int") * F.expr("INTERVAL 1 SECOND")).cast("timestamp_ntz").alias("valid_from"),
+        (F.col("id") % 3).alias("n"),
+        F.element_at(F.array(F.lit("A"), F.lit("A"), F.lit("B"), F.lit(None)), ((F.col("id") * 7) % 4 + 1).cast("int")).alias("state"),
+    )
+    df = df.unionByName(df.limit(5).withColumn("n", F.lit(9)))
+    plain = build_history(df, spec)
+    safe = build_history_skew_safe(df, spec, hot_rows=hot_rows)
+    assert sorted(plain.collect()) == sorted(safe.select(*plain.columns).collect())
