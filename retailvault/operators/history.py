@@ -176,6 +176,7 @@ def rebuild_versions(
     spec: HistorySpec,
     columns: Sequence[str],
     archive: DataFrame | None = None,
+    builder=None,
 ) -> DataFrame:
     """Merge new (possibly late) rows into a history by rebuilding each touched entity.
 
@@ -185,7 +186,8 @@ def rebuild_versions(
     from its stored versions plus the new rows.  Either way a row older than the
     current version lands in order instead of overlapping closed history, and
     replaying the same rows changes nothing.  With ``spec.key`` set, known entities
-    keep their key and new ones are numbered above the stored maximum.
+    keep their key and new ones are numbered above the stored maximum.  ``builder`` replaces
+    ``build_history`` (for example with the skew-safe build).
     """
     cols = list(columns)
     ids = list(spec.ids)
@@ -196,7 +198,7 @@ def rebuild_versions(
     else:
         stored = join_ids(target, touched_ids, ids, "left_semi").select(*cols)
         candidates = stored.unionByName(new_rows.select(*cols)).distinct()
-    rebuilt = build_history(candidates, spec)
+    rebuilt = (builder or build_history)(candidates, spec)
     if spec.key:
         from retailvault.operators.keys import assign_entity_keys
 

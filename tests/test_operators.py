@@ -248,3 +248,17 @@ def test_skew_safe_build_equals_plain_build(spark, collapse, hot_rows):
     plain = build_history(df, spec)
     safe = build_history_skew_safe(df, spec, hot_rows=hot_rows)
     assert sorted(plain.collect()) == sorted(safe.select(*plain.columns).collect())
+
+
+def test_stock_merge_of_a_later_snapshot(spark):
+    from retailvault.plans.inventory import merge_stock
+
+    cols = "item_id string, location_id string, valid_from timestamp_ntz, on_hand decimal(12,4), in_transit decimal(12,4), unit_cost decimal(20,4)"
+    first = spark.createDataFrame([("i", "0001", ts(1), Decimal("1"), None, Decimal("2"))], cols)
+    stored = merge_stock(None, first)
+    later = spark.createDataFrame([("i", "0001", ts(5), Decimal("1"), None, Decimal("2")),
+                                   ("i", "0001", ts(7), Decimal("3"), None, Decimal("2"))], cols)
+    out = sorted(merge_stock(stored, later).collect(), key=lambda r: r.valid_from)
+    assert [(r.valid_from, r.on_hand, r.valid_to) for r in out] == [(ts(1), Decimal("1.0000"), ts(6, 59, 59)),
+                                                                   (ts(7), Decimal("3.0000"), OPEN)]
+    assert {r.stock_key for r in out} == {1}
