@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, data_dir_or_name: str, name: str | None = No
     return spark.table(data_dir_or_name)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists",
                 cluster_by: list[str] | None = None) -> DataFrame:
-    """Replace (or append to) a staged Parquet table and return a reader over it.
+    """Write a staged Parquet table to a new path (or append to one) and return a reader over it.
 
     Reading the written copy cuts the lineage; later steps read files, not the plan.  A
     partitioned write is first range-partitioned on the partition columns plus ``cluster_by``

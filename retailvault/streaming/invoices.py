@@ -25,6 +25,8 @@ def invoice_batch(store: BatchStore, feed_schema: StructType):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not store.begin(batch_id):
+            return
         base = store.base(batch_id)
         invoices = batch.filter(F.col("kind") == "invoice").select("invoice.*")
         store.write_part(batch.filter(F.col("kind") == "order").select("order_id").distinct(), "known", batch_id)

@@ -4,8 +4,8 @@ Each micro-batch archives its events (the archive is the event log, partitioned
 batch) and rebuilds the headers of the orders it touched from all their archived
 events, so late events (older than the current version) land in order and the
 final table equals the batch job over all events, whatever the batch boundaries.
-There is no lateness cutoff.  Replaying a batch overwrites its own folders with the
-same result.
+There is no lateness cutoff.  A replayed batch that was already committed is skipped; an
+uncommitted one recomputes the same result in a new attempt.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from retailvault.streaming.state import BatchStore
 
 def header_batch(store: BatchStore, event_schema: StructType, history_schema: StructType):
     def run(batch: DataFrame, batch_id: int) -> None:
+        if not store.begin(batch_id):
+            return
         base = store.base(batch_id)
         store.write_part(batch, "events", batch_id)
         touched = batch.select(F.col("order.order_id").alias("order_id")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from retailvault.session import scratch_path
 from retailvault.sources.files import read_delimited, read_with_schema
 from retailvault.sources.jdbc import publish_changes, publish_table, read_jdbc, read_jdbc_sharded
-from retailvault.sources.landing import land_and_archive
+from retailvault.sources.landing import land_and_archive, read_archive, read_inbound
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -41,16 +41,16 @@ def test_headerless_file_typed_by_schema_file(spark):
     assert [(r.currency, r.description, r.file_date) for r in out] == [("CAD", "Dollar, Canada", "20220105")]
 
 
-def test_landing_rerun_replaces_only_its_archive_partition(spark):
+def test_landing_rerun_replaces_its_run_date_for_readers(spark):
     root = scratch_path(spark, "landing")
     day1 = spark.createDataFrame([("a", 1)], "k string, v int")
     day2 = spark.createDataFrame([("b", 2)], "k string, v int")
     land_and_archive(day1, f"{root}/in", f"{root}/archive", "2022-01-01")
     land_and_archive(day2, f"{root}/in", f"{root}/archive", "2022-01-02")
     land_and_archive(day2, f"{root}/in", f"{root}/archive", "2022-01-02")
-    archive = spark.read.parquet(f"{root}/archive")
+    archive = read_archive(spark, f"{root}/archive")
     assert sorted((r.k, str(r.run_date)) for r in archive.collect()) == [("a", "2022-01-01"), ("b", "2022-01-02")]
-    assert [r.k for r in spark.read.parquet(f"{root}/in").collect()] == ["b"]
+    assert [r.k for r in read_inbound(spark, f"{root}/in", f"{root}/archive", day1.schema).collect()] == ["b"]
 
 
 def test_jdbc_round_trip_upsert_and_sharded_read(spark):
