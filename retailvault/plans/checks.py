@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailvault.functions.constants import open_end
-from retailvault.operators.quality import (GateError, check_nulls, check_row, check_unique, enforce_gate, gate,
+from retailvault.operators.quality import (check_nulls, check_row, check_unique, enforce_gate, gate,
                                            run_checks)
 from retailvault.sources.tables import read_table
 

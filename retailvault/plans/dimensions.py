@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailvault.functions.constants import UNKNOWN_KEY, open_end, ts_lit
+from retailvault.functions.constants import UNKNOWN_KEY, ts_lit
 from retailvault.functions.ids import canonical_id, pad_id
 from retailvault.operators.history import close_intervals, current_rows, keep_top_ties, latest_by, valid_at
 from retailvault.operators.lookups import key_map, lookup_key

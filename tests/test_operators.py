@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from retailvault.functions.constants import open_end
 from retailvault.functions.ids import canonical_id, pad_id
 from retailvault.functions.numbers import signed_scaled
 from retailvault.operators.changes import detect_changes, detect_newer_changes
