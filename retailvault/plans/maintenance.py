@@ -71,3 +71,14 @@ def compact_table(df: DataFrame, dst: str, partition_by: list[str], cluster_by:
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "till_lines")
     return compact_table(lines, scratch_path(spark, "till_lines_compacted"), ["date"], ["store", "sequence"])
+
+
+# Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.
+REFERENCE_SQL = {
+    "table_backup": "SELECT * FROM item_master",
+    "table_migration": """
+SELECT location_key, CASE WHEN length(trim(location_id)) >= 5 THEN trim(location_id) ELSE lpad(trim(location_id), 5, '0') END
+  AS location_id, CAST(NULL AS BIGINT) AS district_key, location_type, brand, location_name, valid_from, valid_to FROM site_master
+""",
+    "table_compaction": "SELECT * FROM till_lines",
+}
