@@ -50,7 +50,8 @@ def with_windows(rows: DataFrame, step: int) -> DataFrame:
             i.alias("at"), F.xxhash64(*[words[i + k] for k in range(WINDOW)]).alias("window"))).alias("windows"))
 
     made = F.transform(F.array(template(F.col("text"))), hashes)[0]  # one template for each text, not for each window
-    found = rows.withColumn("made", made).select(*rows.columns, "made.words", F.explode("made.windows").alias("found"))
+    # An inner explode would add a filter that makes every template a second time; the join drops nulls as well.
+    found = rows.withColumn("made", made).select(*rows.columns, "made.words", F.explode_outer("made.windows").alias("found"))
     return found.select(*rows.columns, "words", "found.*")
 
 
@@ -58,7 +59,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (``doc_id``) and a question (``item_id``) that it holds, with the found share
     of the question's words (``covered``) and whether values differ (``changed``)."""
     items = benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    asked = with_windows(items, 1)
+    asked = with_windows(items, 1).filter("window is not null")
     n_windows, shortest = asked.agg(F.count("*"), F.min(F.size("words"))).first()
     asked = asked.select("item_id", "window", *[F.col(c).alias(f"item_{c}") for c in ("text", "words", "at")])
     if n_windows <= BROADCAST_ROWS:
