@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from retailvault.functions.text import strip
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -12,13 +14,13 @@ def _c(c) -> Column:
 
 def pad_id(c, width: int = 4, trim: bool = True) -> Column:
     """Left-pad with zeros to ``width`` characters; longer ids are never truncated."""
-    col = F.trim(_c(c)) if trim else _c(c)
+    col = strip(c) if trim else _c(c)
     return F.when(F.length(col) >= width, col).otherwise(F.lpad(col, width, "0"))
 
 
 def canonical_id(c, trim: bool = True) -> Column:
     """Strip leading zeros from all-digit ids (a lone zero stays ``0``); other ids stay as they are."""
-    col = F.trim(_c(c)) if trim else _c(c)
+    col = strip(c) if trim else _c(c)
     stripped = F.regexp_replace(col, r"^0+", "")
     return F.when(col.rlike(r"^[0-9]+$"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(col)
 

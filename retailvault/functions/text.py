@@ -10,16 +10,24 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
+def strip(c) -> Column:
+    """Remove white space of every kind at both ends."""
+    return F.trim(_c(c), F.lit(WHITE_SPACE))
+
+
 def normalize_text(c, case: str = "upper") -> Column:
     """Trim and case-fold before comparing."""
-    col = F.trim(_c(c))
+    col = strip(c)
     return F.upper(col) if case == "upper" else F.lower(col)
 
 
 def blank_to_null(c) -> Column:
     """Blank (empty or white space only) becomes NULL; other values stay untrimmed."""
     col = _c(c)
-    return F.when(F.trim(col) != "", col)
+    return F.when(strip(col) != "", col)
 
 
 def default_if_blank(c, default) -> Column:

@@ -177,6 +177,7 @@ def rebuild_versions(
     columns: Sequence[str],
     archive: DataFrame | None = None,
     builder=None,
+    finish=None,
 ) -> DataFrame:
     """Merge new (possibly late) rows into a history by rebuilding each touched entity.
 
@@ -186,8 +187,10 @@ def rebuild_versions(
     from its stored versions plus the new rows.  Either way a row older than the
     current version lands in order instead of overlapping closed history, and
     replaying the same rows changes nothing.  With ``spec.key`` set, known entities
-    keep their key and new ones are numbered above the stored maximum.  ``builder`` replaces
-    ``build_history`` (for example with the skew-safe build).
+    keep their key and new ones are numbered above the stored maximum.  A new row at the start of a
+    stored version corrects that version, so an entity never has two versions with one start.
+    ``builder`` replaces ``build_history`` (for example with the skew-safe build).  ``finish`` adds
+    to the rebuilt rows what the table holds beside ``columns``, such as looked-up keys.
     """
     cols = list(columns)
     ids = list(spec.ids)
@@ -197,12 +200,15 @@ def rebuild_versions(
         candidates = join_ids(archive, touched_ids, ids, "left_semi").select(*cols).distinct()
     else:
         stored = join_ids(target, touched_ids, ids, "left_semi").select(*cols)
+        stored = join_ids(stored, new_rows.select(*ids, spec.start).distinct(), [*ids, spec.start], "left_anti")
         candidates = stored.unionByName(new_rows.select(*cols)).distinct()
     rebuilt = (builder or build_history)(candidates, spec)
     if spec.key:
         from retailvault.operators.keys import assign_entity_keys
 
         rebuilt = assign_entity_keys(rebuilt, ids, spec.key, existing=target.select(*ids, spec.key))
+    if finish:
+        rebuilt = finish(rebuilt)
     return untouched.unionByName(rebuilt.select(*untouched.columns))
 
 
@@ -273,20 +279,23 @@ def upsert_versions(
     return joined.select(*out)
 
 
-def load_snapshot(target: DataFrame | None, batch: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
+def load_snapshot(target: DataFrame | None, batch: DataFrame, spec: HistorySpec, columns: Sequence[str],
+                  archive: DataFrame | None = None) -> DataFrame:
     """Merge an extract or snapshot into a history with a change test against the current version.
 
     A batch row becomes a version only if its tracked values differ from the entity's
     previous row (its current version, or the previous row of the same batch); the
     previous version then ends ``spec.gap`` before it.  New entities get keys above the
-    stored maximum, known ones keep theirs.  Loading the same batch again changes nothing.
+    stored maximum, known ones keep theirs.  Loading the same batch again changes nothing.  Give the ``archive``
+    of all rows, this batch included, if rows can arrive late: a late B between two stored rows A
+    then gives A, B, A.
     """
     from retailvault.operators.keys import assign_entity_keys
 
     if target is None:
         history = build_history(batch.select(*columns).distinct(), spec)
         return assign_entity_keys(history, list(spec.ids), spec.key) if spec.key else history
-    return rebuild_versions(target, batch, spec, columns)
+    return rebuild_versions(target, batch, spec, columns, archive=archive)
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -325,12 +334,10 @@ def restate_from(target: DataFrame, links: DataFrame, ids: Sequence[str], cols:
 
 # ---------------------------------------------------------------------------------------------
 # Skew-safe versions for feeds whose entities can be hot (one entity holding a large share of
-# all rows).  A window partitioned by entity sends a hot entity to one task; here such entities
-# are split by the day of their start, the window runs per (entity, day), and each day's edge
+# all rows).  A window partitioned by entity sends a hot entity to one task; here every entity
+# is split by the day of its rows' starts, the window runs per (entity, day), and each day's edge
 # row is carried into the neighbouring day as a synthetic row, so the result is unchanged.
 
-HOT_ENTITY_ROWS = 1_000_000
-
 
 def _neighbour_by_segment(df: DataFrame, ids: Sequence[str], order: Sequence[str], value: Column, kind: str,
                           out: str) -> DataFrame:
@@ -355,7 +362,15 @@ def _neighbour_by_segment(df: DataFrame, ids: Sequence[str], order: Sequence[str
     return res.drop("_rv_seg", "_rv_val", "_rv_rank", "_rv_carry")
 
 
-def _build_segmented(df: DataFrame, spec: HistorySpec) -> DataFrame:
+def build_history_skew_safe(df: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``build_history`` that spreads each entity over as many tasks as it has days.
+
+    Ties are ordered by column names (``spec.order``).  The input is materialised once because
+    several steps read it.
+    """
+    from retailvault.session import materialize
+
+    df = materialize(df)
     order = [spec.start, *spec.order]
     state = F.struct(*[F.col(c) for c in spec.tracked])
     if spec.collapse == "unchanged":
@@ -367,23 +382,3 @@ def _build_segmented(df: DataFrame, spec: HistorySpec) -> DataFrame:
     nxt = F.col("_rv_next")
     end = nxt - F.expr(f"INTERVAL {spec.gap}") if spec.gap else nxt
     return closed.withColumn(spec.end, F.coalesce(end, open_end())).drop("_rv_next")
-
-
-def build_history_skew_safe(df: DataFrame, spec: HistorySpec, hot_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
-    """``build_history`` that keeps hot entities out of single tasks.
-
-    Entities with more than ``hot_rows`` rows are found with one partial aggregate; there are at
-    most (total rows / ``hot_rows``) of them, a bound that makes broadcasting their ids safe.
-    Those entities take the day-segmented path, the rest the plain windows.  The input is
-    materialised once because it is read by the count and by both paths.
-    """
-    if not all(isinstance(c, str) for c in spec.order):
-        return build_history(df, spec)
-    from retailvault.session import materialize
-
-    rows = materialize(df)
-    hot = rows.groupBy(*spec.ids).count().filter(F.col("count") > hot_rows).select(*spec.ids)
-    hot_b = F.broadcast(hot)
-    cold = build_history(join_ids(rows, hot_b, list(spec.ids), "left_anti"), spec)
-    heavy = _build_segmented(join_ids(rows, hot_b, list(spec.ids), "left_semi"), spec)
-    return cold.unionByName(heavy.select(*cold.columns))

@@ -134,11 +134,6 @@ def prefer_newer(a: DataFrame, b: DataFrame, on: Sequence[str], ts: str, cols: S
     return j.select(*on, *[F.when(b_wins, F.col(f"_rv_b_{c}")).otherwise(F.col(f"_rv_a_{c}")).alias(c) for c in [ts, *cols]])
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (a broadcast of exactly one row)."""
-    return df.crossJoin(F.broadcast(one_row.limit(1)))
-
-
 def join_on_choice(stock: DataFrame, moves: DataFrame, store_col: str, warehouse_col: str, move_col: str,
                    how: str = "left_semi") -> DataFrame:
     """Join on the store unless it is -1, else on the warehouse."""
@@ -182,13 +177,6 @@ def table_scalar(df: DataFrame, agg: Column):
     return df.agg(agg.alias("v")).collect()[0]["v"]
 
 
-def pivot_attributes(df: DataFrame, keys: Sequence[str], name: str, value: str, names: Sequence[str] | None = None,
-                     max_names: int = 500) -> DataFrame:
-    """One ``max(value)`` column per attribute name.  Names are discovered when not given; the
-    discovered list is checked against ``max_names`` so the pivot stays one bounded aggregate."""
-    if names is None:
-        found = [r[0] for r in df.select(name).distinct().limit(max_names + 1).collect()]
-        if len(found) > max_names:
-            raise ValueError(f"more than {max_names} attribute names; pass the names to pivot")
-        names = sorted(n for n in found if n is not None)
+def pivot_attributes(df: DataFrame, keys: Sequence[str], name: str, value: str, names: Sequence[str]) -> DataFrame:
+    """One ``max(value)`` column for each of the given attribute names."""
     return df.groupBy(*keys).pivot(name, list(names)).agg(F.max(value))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailvault.functions.constants import UNKNOWN_KEY, ts_lit
 from retailvault.functions.ids import canonical_id, pad_id
+from retailvault.functions.text import strip
 from retailvault.operators.history import close_intervals, current_rows, keep_top_ties, latest_by, valid_at
 from retailvault.operators.lookups import key_map, lookup_key
 from retailvault.sources.tables import read_table
@@ -61,7 +62,7 @@ def site_key_lookup_alternatives(spark: SparkSession, data_dir: str) -> DataFram
 def id_forms(raw):
     canon = canonical_id(raw)
     return [
-        F.trim(raw).alias("trimmed"),
+        strip(raw).alias("trimmed"),
         canon.alias("canonical"),
         pad_id(canon, 4, trim=False).alias("padded"),
         F.when(canon.rlike(r"^[0-9]+$"), canon.try_cast("bigint")).alias("numeric"),

@@ -66,15 +66,15 @@ DEMAND_ROW = [*DEMAND_ID, "valid_from", "demand_qty"]
 
 def transfer_demand(events: DataFrame, run_ts: str) -> DataFrame:
     """Demand snapshot at ``run_ts``: per key, the quantity of lines (in each order's latest
-    snapshot) that ship from one node and merge at another."""
+    snapshot) that ship from one node and merge at another; a line with several schedules to one node counts once."""
     snaps = sales_events(events)
     latest = latest_by(snaps.select("order_id", "event_ts", "event_id", "brand", "order_date_text", "lines"),
                        ["order_id"], ["event_ts", "event_id"])
     lines = latest.select("order_id", "brand", date_from_id(F.col("order_date_text"), F.col("order_id")).alias("order_date"),
                           F.explode("lines").alias("l"))
     moves = lines.select("brand", "order_date", F.col("l.item_id").alias("item_id"), F.col("l.ship_node").alias("origin"),
-                         F.trim(F.col("l.qty")).try_cast("int").alias("qty"), F.explode(F.col("l.schedules")).alias("s"))
-    moves = moves.withColumn("destination", F.col("s.merge_node")).filter(
+                         F.trim(F.col("l.qty")).try_cast("int").alias("qty"), F.explode(F.array_distinct("l.schedules.merge_node")).alias("destination"))
+    moves = moves.filter(
         F.col("origin").isNotNull() & F.col("destination").isNotNull() & (F.col("origin") != F.col("destination")))
     demand = moves.groupBy(*DEMAND_ID).agg(F.sum("qty").cast("long").alias("demand_qty"))
     return demand.withColumn("valid_from", ts_lit(run_ts)).select(*DEMAND_ROW)
@@ -139,11 +139,11 @@ FROM v
 def _demand(tag: str, run_ts: str) -> str:
     return f"""l{tag} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_ts DESC, event_id DESC) AS n
       FROM k{tag}) WHERE n = 1),
-d{tag} AS (SELECT brand, l.item_id AS item_id, l.ship_node AS origin, s.merge_node AS destination,
+d{tag} AS (SELECT brand, l.item_id AS item_id, l.ship_node AS origin, node AS destination,
       CAST(coalesce(try_strptime(order_date_text, '%Y%m%d'), try_strptime(substr(order_id, 1, 8), '%Y%m%d')) AS DATE) AS order_date,
       CAST(sum(TRY_CAST(trim(l.qty) AS INTEGER)) AS BIGINT) AS demand_qty, TIMESTAMP '{run_ts}' AS valid_from
-    FROM l{tag}, unnest(l{tag}.lines) AS u(l), unnest(l.schedules) AS v(s)
-    WHERE l.ship_node IS NOT NULL AND s.merge_node IS NOT NULL AND l.ship_node <> s.merge_node GROUP BY 1, 2, 3, 4, 5)"""
+    FROM l{tag}, unnest(l{tag}.lines) AS u(l), unnest(list_distinct(list_transform(l.schedules, x -> x.merge_node))) AS v(node)
+    WHERE l.ship_node IS NOT NULL AND node IS NOT NULL AND l.ship_node <> node GROUP BY 1, 2, 3, 4, 5)"""
 
 
 _DEMAND_ID = "brand, item_id, origin, destination, order_date"

@@ -80,20 +80,24 @@ def with_location(headers: DataFrame, sites: DataFrame) -> DataFrame:
                       ["brand", "location_type"], "location_key").drop("_rv_kind")
 
 
-def merge_header_history(target: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge header candidates into stored header versions (or start the table)."""
+def merge_header_history(target: DataFrame | None, rows: DataFrame, finish=None) -> DataFrame:
+    """Merge header candidates into stored header versions (or start the table); ``finish`` looks up keys."""
     if target is None:
-        versions = build_history(rows, HEADER_SPEC)
-        return assign_entity_keys(versions, ["order_id"], "order_key")
-    return rebuild_versions(target, rows, HEADER_SPEC, HEADER_ROW)
+        versions = assign_entity_keys(build_history(rows, HEADER_SPEC), ["order_id"], "order_key")
+        return finish(versions) if finish else versions
+    return rebuild_versions(target, rows, HEADER_SPEC, HEADER_ROW, finish=finish)
+
+
+def load_order_headers(target: DataFrame | None, events: DataFrame, sites: DataFrame) -> DataFrame:
+    """The stored header table after a batch of events: HEADER_COLUMNS and the event that made each version."""
+    merged = merge_header_history(target, header_rows(sales_events(events)), finish=lambda rows: with_location(rows, sites))
+    return merged.select(*HEADER_COLUMNS, "event_id")
 
 
 def order_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned order headers from the event log, written partitioned by order date."""
-    rows = header_rows(sales_events(events_table(spark, data_dir)))
-    history = merge_header_history(None, rows)
-    history = with_location(history, read_table(spark, data_dir, "site_master"))
-    staged = write_stage(history.select(*HEADER_COLUMNS, "event_id"), scratch_path(spark, "order_header"),
+    history = load_order_headers(None, events_table(spark, data_dir), read_table(spark, data_dir, "site_master"))
+    staged = write_stage(history, scratch_path(spark, "order_header"),
                          partition_by=["order_date"], cluster_by=["order_id"])
     return staged.select(*HEADER_COLUMNS)
 
@@ -129,22 +133,26 @@ def item_market_map(items: DataFrame) -> DataFrame:
     return key_map(items, ["item_id", "market"], "item_key")
 
 
-def merge_line_history(target: DataFrame | None, rows: DataFrame) -> DataFrame:
+def with_item_keys(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Current item key of each line within its order's market."""
+    return lookup_key(lines.withColumn("_rv_market", market_or_default(F.col("market"))), item_market_map(items),
+                      ["item_id", "_rv_market"], ["item_id", "market"], "item_key").drop("_rv_market")
+
+
+def load_order_lines(target: DataFrame | None, events: DataFrame, items: DataFrame) -> DataFrame:
+    """The stored line table after a batch of events: LINE_COLUMNS and what a later merge needs."""
+    rows = line_rows(sales_events(events))
     if target is None:
-        versions = build_history(rows, LINE_SPEC)
-        return assign_entity_keys(versions, ["line_id"], "line_key")
-    return rebuild_versions(target, rows, LINE_SPEC, LINE_ROW)
+        merged = with_item_keys(assign_entity_keys(build_history(rows, LINE_SPEC), ["line_id"], "line_key"), items)
+    else:
+        merged = rebuild_versions(target, rows, LINE_SPEC, LINE_ROW, finish=lambda built: with_item_keys(built, items))
+    return merged.select(*LINE_COLUMNS, "event_id", "market")
 
 
 def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned order lines with item keys (by the order's market), pivoted charges and return links."""
-    rows = line_rows(sales_events(events_table(spark, data_dir)))
-    history = merge_line_history(None, rows)
-    history = lookup_key(history.withColumn("_rv_market", market_or_default(F.col("market"))),
-                         item_market_map(read_table(spark, data_dir, "item_master")),
-                         ["item_id", "_rv_market"], ["item_id", "market"], "item_key").drop("_rv_market")
-    staged = write_stage(history.select(*LINE_COLUMNS), scratch_path(spark, "order_line"))
-    return staged
+    history = load_order_lines(None, events_table(spark, data_dir), read_table(spark, data_dir, "item_master"))
+    return write_stage(history, scratch_path(spark, "order_line")).select(*LINE_COLUMNS)
 
 
 def order_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,12 +221,19 @@ def charge_rows(events: DataFrame) -> DataFrame:
         F.max(lenient_decimal(F.col("c.amount"), 15, 2)).alias("amount"))
 
 
+def load_line_charges(target: DataFrame | None, events: DataFrame) -> DataFrame:
+    """The stored charge table after a batch of events."""
+    rows = charge_rows(events)
+    if target is None:
+        return assign_entity_keys(build_history(rows, CHARGE_SPEC), list(CHARGE_SPEC.ids), "charge_key")
+    return rebuild_versions(target, rows, CHARGE_SPEC, rows.columns)
+
+
 def order_line_charge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned line charges identified by (line, name, category) over event time."""
-    rows = charge_rows(events_table(spark, data_dir))
-    history = assign_entity_keys(build_history(rows, CHARGE_SPEC), list(CHARGE_SPEC.ids), "charge_key")
-    out = history.select("charge_key", "line_id", "name", "category", "amount", "valid_from", "valid_to")
-    return write_stage(out, scratch_path(spark, "order_line_charge"))
+    history = load_line_charges(None, events_table(spark, data_dir))
+    out = write_stage(history, scratch_path(spark, "order_line_charge"))
+    return out.select("charge_key", "line_id", "name", "category", "amount", "valid_from", "valid_to")
 
 
 def order_contact_phone(spark: SparkSession, data_dir: str) -> DataFrame:

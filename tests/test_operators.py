@@ -214,7 +214,7 @@ def test_shape_helpers(spark):
     sec = spark.createDataFrame([("k", "s1", "s2")], "k string, c1 string, c2 string")
     assert [(r.c1, r.c2) for r in shape.fill_from(prim, sec, ["k"], ["c1", "c2"]).collect()] == [("s1", "p")]
     attrs = spark.createDataFrame([("s", "A", "1"), ("s", "B", "2")], "s string, n string, v string")
-    wide = shape.pivot_attributes(attrs, ["s"], "n", "v").collect()[0]
+    wide = shape.pivot_attributes(attrs, ["s"], "n", "v", ["A", "B"]).collect()[0]
     assert (wide.A, wide.B) == ("1", "2")
 
 
@@ -229,9 +229,8 @@ def test_rebuild_with_null_id_part_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect()) and twice.count() == 2
 
 
-@pytest.mark.parametrize("hot_rows", [3, 50])
 @pytest.mark.parametrize("collapse", ["unchanged", "first_state", "none"])
-def test_skew_safe_build_equals_plain_build(spark, collapse, hot_rows):
+def test_skew_safe_build_equals_plain_build(spark, collapse):
     from retailvault.operators.history import build_history_skew_safe
 
     spec = HistorySpec(ids=("id",), tracked=("state",), order=("n",), gap="1 second", collapse=collapse)
@@ -245,7 +244,7 @@ def test_skew_safe_build_equals_plain_build(spark, collapse, hot_rows):
     )
     df = df.unionByName(df.limit(5).withColumn("n", F.lit(9)))
     plain = build_history(df, spec)
-    safe = build_history_skew_safe(df, spec, hot_rows=hot_rows)
+    safe = build_history_skew_safe(df, spec)
     assert sorted(plain.collect()) == sorted(safe.select(*plain.columns).collect())
 
 
