@@ -111,17 +111,19 @@ def cut_ranges(width: int):
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                text, begin = r["slice"], r["start"]
-                for step in range((r["anchor"] - r["stop"] + 1) // width, (r["anchor"] - begin) // width + 1):
-                    start = max(begin, r["anchor"] - width * step - width + 1)
+                text, begin = r["slice"], r["begin"]
+                for step in range((r["anchor"] - r["stop"] + 1) // width, (r["anchor"] - r["start"]) // width + 1):
+                    start = max(r["start"], r["anchor"] - width * step - width + 1)
                     stop = min(r["stop"], r["anchor"] - width * step + 1)
                     shared = text[r["anchor"] - width * step - begin:][:LENGTH - width + 1]
                     covered = text[start - begin:stop - begin + LENGTH - 1]
                     rows.append({
-                        "doc_id": r["doc_id"], "start": start, "stop": stop, "anchor": r["anchor"], "settled": r["settled"],
-                        "core": signed(xxh3_64_intdigest(shared, step)), "slice": covered,
+                        "doc_id": r["doc_id"], "begin": begin, "start": start, "stop": stop, "anchor": r["anchor"],
+                        "settled": r["settled"], "core": signed(xxh3_64_intdigest(shared, step)),
                         "whole": signed(xxh3_64_intdigest(covered, r["anchor"] - start))})
-            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+            schema = pa.schema([("doc_id", batch.schema.field("doc_id").type), *((c, pa.int64()) for c in (
+                "begin", "start", "stop", "anchor", "core", "whole")), ("settled", pa.bool_())])
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
     return run
 
 
@@ -131,9 +133,9 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, ranges = [], batch.column("ranges").to_pylist()
         for doc, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), ranges):
             whole = (text.as_py() or "").encode()
-            rows += [r | {"doc_id": doc, "slice": whole[r["start"]:r["stop"] + LENGTH - 1]} for r in own]
-        schema = pa.schema([("doc_id", batch.schema.field("doc_id").type), ("start", pa.int64()), ("stop", pa.int64()), ("anchor", pa.int64()),
-                            ("core", pa.int64()), ("whole", pa.int64()), ("settled", pa.bool_()), ("slice", pa.binary())])
+            rows += [r | {"doc_id": doc, "begin": r["start"], "slice": whole[r["start"]:r["stop"] + LENGTH - 1]} for r in own]
+        schema = pa.schema([("doc_id", batch.schema.field("doc_id").type), *((c, pa.int64()) for c in ("begin", "start", "stop", "anchor")),
+                            ("settled", pa.bool_()), ("slice", pa.binary())])
         for at in range(0, len(rows), 20_000):
             yield pa.RecordBatch.from_pylist(rows[at:at + 20_000], schema=schema)
 
@@ -164,12 +166,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     repeated = every.groupBy("core").count().filter("count > 1")
     ranges = staged(every.join(repeated, "core", "left_semi").withColumn("settled", F.lit(False)))
     found, again = rerank(ranges)
-    by_text = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor", "core", "whole", "settled")).alias("ranges"))
-    schema = f"doc_id {kind}, {RANGE_COLUMNS}, settled boolean, slice binary"
-    again = staged(docs.join(by_text, "doc_id").mapInArrow(cut_texts, schema))
+    by_text = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor", "settled")).alias("ranges"))
+    place = "begin long, start long, stop long, anchor long"
+    texts = staged(docs.join(by_text, "doc_id").mapInArrow(cut_texts, f"doc_id {kind}, {place}, settled boolean, slice binary"))
+    again = texts
     for width in RANGES:
-        ranges = staged(again.mapInArrow(cut_ranges(width), again.schema))
-        more, again = rerank(ranges)
+        cut = again.mapInArrow(cut_ranges(width), f"doc_id {kind}, {place}, core long, whole long, settled boolean")
+        more, again = rerank(staged(cut))
+        again = again.join(texts.select("doc_id", "begin", "slice"), ["doc_id", "begin"])
         found = found.unionByName(more)
     return found
 
