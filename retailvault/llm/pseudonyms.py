@@ -27,7 +27,7 @@ DATE = r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 PHONE = r"(?:(?<![\w+])\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<![\d.-])\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?!\d|-\d)"
 SOCIAL = r"(?<![\d.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d]|[ -]\d)"
+CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = "|".join((EMAIL, DATE, IP, PHONE, SOCIAL, CARD))
 #: Days from 1900-01-02 to 2099-12-31 are 184 x 397, so they can be permuted in two parts.
 FIRST_DAY, DAYS = "1900-01-02", (184, 397)
