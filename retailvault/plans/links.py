@@ -142,7 +142,7 @@ def _demand(tag: str, run_ts: str) -> str:
 d{tag} AS (SELECT brand, l.item_id AS item_id, l.ship_node AS origin, node AS destination,
       CAST(coalesce(try_strptime(order_date_text, '%Y%m%d'), try_strptime(substr(order_id, 1, 8), '%Y%m%d')) AS DATE) AS order_date,
       CAST(sum(TRY_CAST(trim(l.qty) AS INTEGER)) AS BIGINT) AS demand_qty, TIMESTAMP '{run_ts}' AS valid_from
-    FROM l{tag}, unnest(l{tag}.lines) AS u(l), unnest(list_distinct(list_transform(l.schedules, x -> x.merge_node))) AS v(node)
+    FROM l{tag}, unnest(l{tag}.lines) AS u(l), unnest(list_distinct(list_transform(l.schedules, lambda x: x.merge_node))) AS v(node)
     WHERE l.ship_node IS NOT NULL AND node IS NOT NULL AND l.ship_node <> node GROUP BY 1, 2, 3, 4, 5)"""
 
 
