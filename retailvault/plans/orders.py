@@ -30,6 +30,7 @@ CHARGE_NAMES = ["SHIPPING", "DISCOUNT", "GIFT_WRAP", "MERCH", "TAX_ADJ"]
 HEADER_TRACKED = ("brand", "market", "entry_type", "document_type", "gross", "tax")
 HEADER_SPEC = HistorySpec(ids=("order_id",), tracked=HEADER_TRACKED, order=("event_id",), gap="1 millisecond",
                           collapse="first_state", key="order_key")
+NOT_IN_HEADERS = ("bill_to", "lines", "returns")
 HEADER_ROW = ["order_id", "valid_from", "event_id", "order_date", *HEADER_TRACKED]
 HEADER_COLUMNS = ["order_key", "order_id", "order_date", "brand", "market", "entry_type", "document_type",
                   "location_key", "gross", "tax", "valid_from", "valid_to"]
@@ -46,11 +47,11 @@ def events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_events")
 
 
-def sales_events(events: DataFrame) -> DataFrame:
+def sales_events(events: DataFrame, unused: tuple[str, ...] = ()) -> DataFrame:
     """Sales and return snapshots, one per (order, event time): drop-ship updates and other
     document types are skipped; the latest arrival (then event id) wins, so re-delivered copies
-    collapse without a shuffle of whole nested rows."""
-    head = event_header(events)
+    collapse in partial aggregates.  Columns named in ``unused`` are neither read nor shuffled."""
+    head = event_header(events).drop(*unused)
     head = head.filter(F.col("document_type").isin(SALE_TYPES) & (F.col("event_type") != "DROPSHIP_UPDATE")
                        & F.col("event_ts").isNotNull())
     return latest_by(head, ["order_id", "event_ts"], ["arrived_at", "event_id"])
@@ -90,7 +91,7 @@ def merge_header_history(target: DataFrame | None, rows: DataFrame, finish=None)
 
 def load_order_headers(target: DataFrame | None, events: DataFrame, sites: DataFrame) -> DataFrame:
     """The stored header table after a batch of events: HEADER_COLUMNS and the event that made each version."""
-    merged = merge_header_history(target, header_rows(sales_events(events)), finish=lambda rows: with_location(rows, sites))
+    merged = merge_header_history(target, header_rows(sales_events(events, NOT_IN_HEADERS)), finish=lambda rows: with_location(rows, sites))
     return merged.select(*HEADER_COLUMNS, "event_id")
 
 
@@ -141,7 +142,7 @@ def with_item_keys(lines: DataFrame, items: DataFrame) -> DataFrame:
 
 def load_order_lines(target: DataFrame | None, events: DataFrame, items: DataFrame) -> DataFrame:
     """The stored line table after a batch of events: LINE_COLUMNS and what a later merge needs."""
-    rows = line_rows(sales_events(events))
+    rows = line_rows(sales_events(events, ("returns",)))
     if target is None:
         merged = with_item_keys(assign_entity_keys(build_history(rows, LINE_SPEC), ["line_id"], "line_key"), items)
     else:

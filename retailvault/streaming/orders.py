@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailvault.operators.history import rebuild_versions
-from retailvault.plans.orders import HEADER_COLUMNS, HEADER_ROW, HEADER_SPEC, header_rows, merge_header_history, \
-    sales_events, with_location
+from retailvault.plans.orders import HEADER_COLUMNS, HEADER_ROW, HEADER_SPEC, NOT_IN_HEADERS, header_rows, \
+    merge_header_history, sales_events, with_location
 from retailvault.streaming.state import BatchStore
 
 
@@ -29,7 +29,7 @@ def header_batch(store: BatchStore, event_schema: StructType, history_schema: St
         touched = batch.select(F.col("order.order_id").alias("order_id")).distinct()
         archive = store.read_parts("events", batch_id, event_schema)
         relevant = archive.join(touched, F.col("order.order_id") == touched["order_id"], "left_semi")
-        rows = header_rows(sales_events(relevant))
+        rows = header_rows(sales_events(relevant, NOT_IN_HEADERS))
         target = store.read("history", base, history_schema)
         if target is None:
             history = merge_header_history(None, rows)
@@ -46,7 +46,7 @@ def run_order_header_stream(spark: SparkSession, event_source: str, sites: DataF
     """Run the stream over everything available and return the header history with location keys."""
     event_schema = spark.read.parquet(event_source).schema
     empty = spark.createDataFrame([], event_schema)
-    history_schema = merge_header_history(None, header_rows(sales_events(empty))).schema
+    history_schema = merge_header_history(None, header_rows(sales_events(empty, NOT_IN_HEADERS))).schema
     store = BatchStore(spark, f"{state_root}/state")
     stream = spark.readStream.schema(event_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(event_source)
     query = (stream.writeStream.foreachBatch(header_batch(store, event_schema, history_schema))
