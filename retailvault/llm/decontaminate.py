@@ -7,8 +7,10 @@ given other parameters, each of its values stands for one value in the document;
 several, the match is a coincidence and is dropped.  A document holds a question if at least half of
 the question's words are found.
 
-Of the documents, only every few windows are hashed: as many as it takes for every place where the
-shortest question can lie to hold one.  Only DataFrame operations are used.  Documents are not
+Every window of the documents is looked up, as a question with changed words may leave only a few of
+its own intact.  Texts in capitals don't show which words are names: the benchmark's windows are also
+looked up without placeholders for names, and a name may stand for any word in capitals.  Only
+DataFrame operations are used.  Documents are not
 shuffled as long as the benchmark has at most ``BROADCAST_ROWS`` windows; beyond that, windows are.
 
 Defined results: null texts, and questions of fewer than WINDOW words, match nothing.  Repeated
@@ -24,7 +26,9 @@ from retailvault.sources.tables import read_table
 
 WINDOW, COVERED, BROADCAST_ROWS = 5, 0.5, 1_000_000
 #: A capital after a lower-case letter, digit or comma and a space starts a name, not a sentence.
-NAME = r"\p{Lu}(?<=[\p{Ll}\d,;]\s\p{Lu})[\p{L}'’-]*+"
+#: After digits and commas, a word in capitals is one only if lower-case letters go before them.
+NAME = (r"\p{Lu}(?:(?<=\p{Ll}[,;]?\s\p{Lu})|(?<=[\d,;]\s\p{Lu})(?:(?=\p{Ll})|(?<=\p{Ll}[,;]?\s\d[\d.,:/]{0,20}\s\p{Lu})))"
+        r"[\p{L}'’-]*+")
 NUMBER = r"\d[\d.,:/]*+"
 #: Units count only after a number.
 UNIT = (r"⟨number⟩(\s)(?:mm|cm|m|km|inch(?:es)?|feet|foot|miles?|mg|g|kg|tons?|ml|l|lit(?:er|re)s?|s|sec(?:onds?)?|min(?:utes?)?|h|hours?|days?|"
@@ -38,14 +42,14 @@ def words_of(text: Column) -> Column:
 def template(text: Column) -> Column:
     """The text's words with placeholders; there are as many as before."""
     named = F.regexp_replace(text, NAME, "⟨name⟩")
-    counted = F.regexp_replace(F.regexp_replace(named, NUMBER, "⟨number⟩"), UNIT, "⟨number⟩$1⟨unit⟩")
+    counted = F.regexp_replace(F.regexp_replace(F.lower(named), NUMBER, "⟨number⟩"), UNIT, "⟨number⟩$1⟨unit⟩")
     return words_of(F.lower(F.when(text.rlike("[0-9]"), counted).otherwise(named)))
 
 
-def with_windows(rows: DataFrame, step: int) -> DataFrame:
-    """One row for every ``step``-th window: its position ``at``, its hash, and all words of the template."""
+def with_windows(rows: DataFrame) -> DataFrame:
+    """One row for every window: its position ``at``, its hash, and all words of the template."""
     def hashes(words: Column) -> Column:
-        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(step)))
+        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
         return F.struct(words.alias("words"), F.transform(starts, lambda i: F.struct(
             i.alias("at"), F.xxhash64(*[words[i + k] for k in range(WINDOW)]).alias("window"))).alias("windows"))
 
@@ -59,20 +63,27 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (``doc_id``) and a question (``item_id``) that it holds, with the found share
     of the question's words (``covered``) and whether values differ (``changed``)."""
     items = benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    asked = with_windows(items, 1).filter("window is not null")
-    n_windows, shortest = asked.agg(F.count("*"), F.min(F.size("words"))).first()
-    asked = asked.select("item_id", "window", *[F.col(c).alias(f"item_{c}") for c in ("text", "words", "at")])
-    if n_windows <= BROADCAST_ROWS:
+    spelled = items.select("item_id", F.col("text").alias("item_text"), F.explode(F.array("text", F.upper("text"))).alias("text"))
+    asked = with_windows(spelled).filter("window is not null").dropDuplicates(["item_id", "at", "window"]).select(
+        "item_id", "window", "item_text", template(F.col("item_text")).alias("item_words"), F.col("at").alias("item_at"))
+    if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
-    step = max(1, min(WINDOW, (shortest or WINDOW) - WINDOW + 1))
-    matches = with_windows(docs.filter("text is not null").select("doc_id", "text"), step).join(asked, "window")
+    matches = with_windows(docs.filter("text is not null").select("doc_id", "text")).join(asked, "window")
 
     lead = F.col("at") - F.col("item_at")  # where the question's first word would be
     first, item_first = F.greatest(lead, F.lit(0)) + 1, F.greatest(-lead, F.lit(0)) + 1
     template_part, item_part = F.slice("words", first, F.size("item_words")), F.slice("item_words", item_first, F.size("item_words"))
-    same = F.zip_with(item_part, template_part, lambda a, b: F.when(a == b, a))
+    text_part = F.slice(words_of(F.col("text")), first, F.size("item_words"))
+
+    def name_in_capitals(a: Column, b: Column) -> Column:
+        return (b.word == F.upper(b.word)) & (a == F.regexp_replace(b.template, r"^\p{L}[\p{L}'’-]*+", "⟨name⟩"))
+
+    same = F.when(F.exists(item_part, lambda w: w.startswith("⟨name⟩")), F.zip_with(
+        item_part, F.zip_with(template_part, text_part, lambda t, w: F.struct(t.alias("template"), w.alias("word"))),
+        lambda a, b: F.when((a == b.template) | (a.startswith("⟨name⟩") & name_in_capitals(a, b)), a))).otherwise(
+        F.zip_with(item_part, template_part, lambda a, b: F.when(a == b, a)))
     values = F.when(F.exists(same, lambda w: w.startswith("⟨")), F.filter(F.zip_with(
-        same, F.zip_with(F.slice(words_of(F.col("item_text")), item_first, F.size("item_words")), F.slice(words_of(F.col("text")), first, F.size("item_words")),
+        same, F.zip_with(F.slice(words_of(F.col("item_text")), item_first, F.size("item_words")), text_part,
                          lambda a, b: F.struct(F.lower(a).alias("asked"), F.lower(b).alias("found"))),
         lambda w, pair: F.when(w.startswith("⟨"), pair)), lambda pair: pair.isNotNull())).otherwise(F.array())
     placed = matches.select(

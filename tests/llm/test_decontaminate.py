@@ -26,3 +26,19 @@ def test_one_value_cannot_stand_for_two(spark):
     found = "take 6 apples from the box then put 9 apples back into the box and count them all again"
     docs = spark.createDataFrame([(1, found)], "doc_id long, text string")
     assert find_questions(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).count() == 0
+
+
+def test_few_intact_words_at_any_place(spark):
+    words = OTHER.split()
+    changed = [w if i < 6 or 8 <= i < 14 else f"other{i}" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(i, " ".join(["So."] * i + changed)) for i in range(5)], "doc_id long, text string")
+    found = find_questions(docs, spark.createDataFrame([(1, OTHER)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.covered for r in found} == {i: 12 / 20 for i in range(5)}
+
+
+def test_texts_in_capitals(spark):
+    listed = "we met Anna, Peter, Maria, Paul, Laura, Simon, Clara and Jonas in Rome"  # a name in nearly every window
+    texts = [QUESTION.upper(), QUESTION.replace("Anna", "Peter").upper(), listed.upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_questions(docs, spark.createDataFrame([(1, QUESTION), (2, listed)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found} == {(0, 1, 1.0, False), (1, 1, 1.0, True), (2, 2, 1.0, False)}
