@@ -170,6 +170,18 @@ def touched(target: DataFrame, batch: DataFrame, ids: Sequence[str], how: str =
     return join_ids(target, batch.select(*ids).distinct(), list(ids), how)
 
 
+def archived_rows(archive: DataFrame, new_rows: DataFrame, ids: Sequence[str], start: str) -> DataFrame:
+    """One archived row for each entity and start: where rows differ, one of the new ones (the greatest) corrects the others."""
+    rest = [c for c in archive.columns if c not in (*ids, start)]
+    row = F.struct(*rest)
+    both = archive.withColumn("_rv_new", F.lit(False)).unionByName(new_rows.select(*archive.columns).withColumn("_rv_new", F.lit(True)))
+    sets = both.groupBy(*ids, start).agg(F.collect_set(F.when(~F.col("_rv_new"), row)).alias("_rv_all"),
+                                         F.collect_set(F.when(F.col("_rv_new"), row)).alias("_rv_some"))
+    corrected = F.coalesce(F.array_max(F.array_intersect("_rv_all", "_rv_some")), F.array_max("_rv_all"), F.array_max("_rv_some"))
+    picked = sets.select(*ids, start, F.when(F.size("_rv_all") == 1, F.get("_rv_all", F.lit(0))).otherwise(corrected).alias("_rv_row"))
+    return picked.select(*ids, start, *[F.col(f"_rv_row.`{c}`").alias(c) for c in rest]).select(*archive.columns)
+
+
 def rebuild_versions(
     target: DataFrame,
     new_rows: DataFrame,
@@ -178,6 +190,7 @@ def rebuild_versions(
     archive: DataFrame | None = None,
     builder=None,
     finish=None,
+    above: int | None = None,
 ) -> DataFrame:
     """Merge new (possibly late) rows into a history by rebuilding each touched entity.
 
@@ -190,14 +203,15 @@ def rebuild_versions(
     keep their key and new ones are numbered above the stored maximum.  A new row at the start of a
     stored version corrects that version, so an entity never has two versions with one start.
     ``builder`` replaces ``build_history`` (for example with the skew-safe build).  ``finish`` adds
-    to the rebuilt rows what the table holds beside ``columns``, such as looked-up keys.
+    to the rebuilt rows what the table holds beside ``columns``, such as looked-up keys.  ``target`` may be
+    the touched part of a table; ``above`` is then the whole table's greatest key.
     """
     cols = list(columns)
     ids = list(spec.ids)
     touched_ids = new_rows.select(*ids).distinct()
     untouched = join_ids(target, touched_ids, ids, "left_anti")
     if archive is not None:
-        candidates = join_ids(archive, touched_ids, ids, "left_semi").select(*cols).distinct()
+        candidates = archived_rows(join_ids(archive, touched_ids, ids, "left_semi").select(*cols), new_rows, ids, spec.start)
     else:
         stored = join_ids(target, touched_ids, ids, "left_semi").select(*cols)
         stored = join_ids(stored, new_rows.select(*ids, spec.start).distinct(), [*ids, spec.start], "left_anti")
@@ -206,7 +220,7 @@ def rebuild_versions(
     if spec.key:
         from retailvault.operators.keys import assign_entity_keys
 
-        rebuilt = assign_entity_keys(rebuilt, ids, spec.key, existing=target.select(*ids, spec.key))
+        rebuilt = assign_entity_keys(rebuilt, ids, spec.key, existing=target.select(*ids, spec.key), above=above)
     if finish:
         rebuilt = finish(rebuilt)
     return untouched.unionByName(rebuilt.select(*untouched.columns))
@@ -280,7 +294,7 @@ def upsert_versions(
 
 
 def load_snapshot(target: DataFrame | None, batch: DataFrame, spec: HistorySpec, columns: Sequence[str],
-                  archive: DataFrame | None = None) -> DataFrame:
+                  archive: DataFrame | None = None, finish=None) -> DataFrame:
     """Merge an extract or snapshot into a history with a change test against the current version.
 
     A batch row becomes a version only if its tracked values differ from the entity's
@@ -288,14 +302,38 @@ def load_snapshot(target: DataFrame | None, batch: DataFrame, spec: HistorySpec,
     previous version then ends ``spec.gap`` before it.  New entities get keys above the
     stored maximum, known ones keep theirs.  Loading the same batch again changes nothing.  Give the ``archive``
     of all rows, this batch included, if rows can arrive late: a late B between two stored rows A
-    then gives A, B, A.
+    then gives A, B, A.  ``finish`` adds looked-up columns to new and rebuilt versions.
     """
     from retailvault.operators.keys import assign_entity_keys
 
     if target is None:
         history = build_history(batch.select(*columns).distinct(), spec)
-        return assign_entity_keys(history, list(spec.ids), spec.key) if spec.key else history
-    return rebuild_versions(target, batch, spec, columns, archive=archive)
+        history = assign_entity_keys(history, list(spec.ids), spec.key) if spec.key else history
+        return finish(history) if finish else history
+    return rebuild_versions(target, batch, spec, columns, archive=archive, finish=finish)
+
+
+def load_in_runs(rows: DataFrame, runs: Sequence[Column], spec: HistorySpec, columns: Sequence[str], path: str, finish=None,
+                 run_times: Sequence[str] | None = None) -> DataFrame:
+    """The stored table after several runs, each merged into what the last one left.
+
+    ``rows`` has one row for each entity and start; ``runs`` says which rows each run brings.  The rows so far
+    are the archive from which touched entities are rebuilt, so rows that arrive late find their place.
+    ``run_times`` adds insert and update times; a version keeps the insert time of the run that first stored it.
+    """
+    from retailvault.operators.shape import stamp_audit
+    from retailvault.sources.tables import write_stage
+
+    rows = write_stage(rows, f"{path}/archive")
+    table, so_far, version = None, F.lit(False), [*spec.ids, spec.start]
+    for number, run in enumerate(runs):
+        so_far = so_far | run
+        stored = table.drop("inserted_at", "updated_at") if run_times and table else table
+        loaded = load_snapshot(stored, rows.filter(run), spec, columns, archive=rows.filter(so_far).select(*columns), finish=finish)
+        if run_times:
+            loaded = stamp_audit(join_ids(loaded, table.select(*version, "inserted_at"), version, "left") if table else loaded, run_times[number])
+        table = write_stage(loaded, f"{path}/run{number + 1}")
+    return table
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

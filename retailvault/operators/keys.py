@@ -53,12 +53,14 @@ def assign_entity_keys(
     key: str,
     existing: DataFrame | None = None,
     order: Sequence | None = None,
+    above: int | None = None,
 ) -> DataFrame:
     """Give every row the key of its entity.
 
     Known entities (present in ``existing`` with ``ids`` and ``key``) keep their key.
     New entities are numbered above the existing maximum in ``order`` (default: the
-    ids ascending), with no gaps, so all versions of one entity share a key.
+    ids ascending), with no gaps, so all versions of one entity share a key.  Give the
+    table's greatest key as ``above`` where ``existing`` is only a part of it.
     """
     ids = list(ids)
     distinct_ids = df.select(*ids).distinct()
@@ -68,7 +70,7 @@ def assign_entity_keys(
     else:
         known = None
         new_ids = distinct_ids
-    base = max_key(existing, key) if existing is not None else 0
+    base = above if above is not None else max_key(existing, key) if existing is not None else 0
     numbered = consecutive_numbers(new_ids, list(order or ids), key, base)
     mapping = numbered if known is None else known.unionByName(numbered)
     return join_null_safe(df, mapping, ids, "left")

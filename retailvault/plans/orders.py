@@ -222,12 +222,13 @@ def charge_rows(events: DataFrame) -> DataFrame:
         F.max(lenient_decimal(F.col("c.amount"), 15, 2)).alias("amount"))
 
 
-def load_line_charges(target: DataFrame | None, events: DataFrame) -> DataFrame:
-    """The stored charge table after a batch of events."""
+def load_line_charges(target: DataFrame | None, events: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+    """The stored charge table after a batch of events; ``archive`` is all events so far, this batch included,
+    without which a late charge between two equal ones can't bring the later one back."""
     rows = charge_rows(events)
     if target is None:
         return assign_entity_keys(build_history(rows, CHARGE_SPEC), list(CHARGE_SPEC.ids), "charge_key")
-    return rebuild_versions(target, rows, CHARGE_SPEC, rows.columns)
+    return rebuild_versions(target, rows, CHARGE_SPEC, rows.columns, archive=None if archive is None else charge_rows(archive))
 
 
 def order_line_charge_history(spark: SparkSession, data_dir: str) -> DataFrame:
