@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailvault.functions.constants import ts_lit
@@ -15,7 +15,9 @@ from retailvault.session import scratch_path
 from retailvault.sources.parts import greatest_key, read_parts, write_parts
 from retailvault.sources.tables import read_table, write_stage
 
-ORDER_DAY = F.substring("order_id", 1, 8)
+
+def order_day() -> Column:
+    return F.substring("order_id", 1, 8)
 
 
 def merge_order_days(spark: SparkSession, path: str, events: DataFrame, sites: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def merge_order_days(spark: SparkSession, path: str, events: DataFrame, sites: D
     """
     headers, archive = f"{path}/headers", f"{path}/snapshots"
     batch = write_stage(sales_events(events, NOT_IN_HEADERS).filter("order_id IS NOT NULL"), scratch_path(spark, "order_batch"))
-    orders = batch.select("order_id", ORDER_DAY.alias("order_day")).distinct()
+    orders = batch.select("order_id", order_day().alias("order_day")).distinct()
     days = [r.order_day for r in orders.select("order_day").distinct().collect()]  # one short text for each touched day
     before = read_parts(spark, headers, days)
 
@@ -44,8 +46,8 @@ def merge_order_days(spark: SparkSession, path: str, events: DataFrame, sites: D
                                   above=greatest_key(spark, headers))
     merged = write_stage(merged, scratch_path(spark, "merged_days"))
     if days:
-        write_parts(merged, headers, ORDER_DAY, key="order_key", cluster_by=["order_id"])
-        write_parts(batch, archive, ORDER_DAY, cluster_by=["order_id"])
+        write_parts(merged, headers, order_day(), key="order_key", cluster_by=["order_id"])
+        write_parts(batch, archive, order_day(), cluster_by=["order_id"])
 
     def versions(table: DataFrame | None, name: str) -> DataFrame:
         rows = orders.select("order_id").limit(0) if table is None else table
