@@ -6,8 +6,8 @@ verified: those that stand for one content only.  Two texts are equal when their
 identifiers are.  Texts are read once, where they lie; only identifiers are shuffled.
 
 Defined results: a null text counts as an empty one, and empty texts are copies of each other.  Of
-equal texts the one with the most characters stays, then the smallest id.  Rows that share an id
-stay or go together.
+equal texts the one with the most characters stays, then the smallest id.  Where rows share an id,
+``exact_groups`` gives them one result, but ``drop_exact_copies`` tells their texts apart.
 """
 
 from __future__ import annotations
@@ -60,10 +60,20 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Ids that several rows share."""
+    return docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_groups(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents that stay, with all their columns: each text once, also where rows repeat or share an id."""
+    if repeated_ids(docs).isEmpty():
+        dropped = exact_groups(docs).filter("not kept").select("doc_id").distinct()
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = F.concat_ws("-", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.sha2(F.coalesce("text", F.lit("")), 256))
+    named = docs.withColumn("_rv_row", row)
+    dropped = exact_groups(named, doc_id="_rv_row").filter("not kept").select(F.col("doc_id").alias("_rv_row")).distinct()
+    return named.join(dropped, "_rv_row", "left_anti").dropDuplicates(["_rv_row"]).select(docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
