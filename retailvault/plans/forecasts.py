@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailvault.functions.constants import ts_lit
 from retailvault.functions.numbers import lenient_decimal
 from retailvault.functions.times import parse_time
-from retailvault.operators.history import close_intervals
+from retailvault.operators.history import HistorySpec, load_in_runs
 from retailvault.operators.keys import assign_entity_keys
 from retailvault.session import scratch_path
 from retailvault.sources.tables import read_table, write_stage
 
 MEASURES = ["sales_units", "sales_value", "receipts_units", "on_order_units", "eop_units", "markdown_value"]
 ID = ["brand", "item", "site", "week_start"]
+FORECAST_SPEC = HistorySpec(ids=tuple(ID), tracked=tuple(MEASURES), collapse="none", key="forecast_key")
 
 
 def forecast_rows(feed: DataFrame) -> DataFrame:
@@ -32,15 +34,12 @@ def forecast_rows(feed: DataFrame) -> DataFrame:
         .select(*ID, "valid_from", *[F.col(f"_rv_m.{m}").alias(m) for m in MEASURES])
 
 
-def forecast_versions(rows: DataFrame) -> DataFrame:
-    versions = close_intervals(rows, ID, "valid_from", "valid_to", gap="1 second")
-    return assign_entity_keys(versions, ID, "forecast_key")
-
-
-def weekly_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = forecast_versions(forecast_rows(read_table(spark, data_dir, "forecast_feed")))
-    out = history.select("forecast_key", *ID, *MEASURES, "valid_from", "valid_to")
-    return write_stage(out, scratch_path(spark, "forecast_history"))
+def weekly_forecast_history(spark: SparkSession, data_dir: str, split: str = "2022-07-01 00:00:00") -> DataFrame:
+    """Versioned measures: what was updated before ``split``, then the later updates merged into that table."""
+    early = F.coalesce(F.col("valid_from") < ts_lit(split), F.lit(True))
+    table = load_in_runs(forecast_rows(read_table(spark, data_dir, "forecast_feed")), [early, ~early], FORECAST_SPEC, [*ID, "valid_from", *MEASURES],
+                         scratch_path(spark, "forecast_history"))
+    return table.select("forecast_key", *ID, *MEASURES, "valid_from", "valid_to")
 
 
 def latest_measures(rows: DataFrame) -> DataFrame:
@@ -77,10 +76,11 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY brand, item, site
 _IDS = "brand NULLS FIRST, item NULLS FIRST, site NULLS FIRST, week_start NULLS FIRST"
 
 WEEKLY_FORECAST_HISTORY_SQL = f"""
-WITH {_ROWS}
-SELECT dense_rank() OVER (ORDER BY {_IDS}) AS forecast_key, brand, item, site, week_start, {', '.join(MEASURES)}, valid_from,
+WITH {_ROWS},
+f AS (SELECT *, min(coalesce(valid_from, TIMESTAMP '1900-01-01')) OVER (PARTITION BY brand, item, site, week_start) >= TIMESTAMP '2022-07-01' AS late FROM k)
+SELECT dense_rank() OVER (ORDER BY late, {_IDS}) AS forecast_key, brand, item, site, week_start, {', '.join(MEASURES)}, valid_from,
   coalesce(lead(valid_from) OVER (PARTITION BY brand, item, site, week_start ORDER BY valid_from) - INTERVAL 1 SECOND, {_OPEN}) AS valid_to
-FROM k
+FROM f
 """
 
 WEEKLY_FORECAST_FULL_RELOAD_SQL = f"""

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailvault.functions.constants import ts_lit
+from retailvault.functions.constants import open_end, ts_lit
 from retailvault.functions.numbers import lenient_decimal
 from retailvault.functions.times import date_from_id
-from retailvault.operators.history import HistorySpec, latest_by, load_snapshot
+from retailvault.operators.history import HistorySpec, join_ids, latest_by, load_snapshot
 from retailvault.operators.lookups import key_map, lookup_key
 from retailvault.plans.orders import RETURN_TYPE, events_table, sales_events
 from retailvault.session import scratch_path
@@ -86,15 +86,23 @@ def with_site_keys(df: DataFrame, sites: DataFrame) -> DataFrame:
     return lookup_key(out, keys, ["destination"], ["location_id"], "location_key", out="destination_key")
 
 
+def close_absent(table: DataFrame, snapshot: DataFrame, run_ts: str) -> DataFrame:
+    """End open demand that the newest snapshot no longer holds, one second before its run."""
+    held = join_ids(table, snapshot.select(*DEMAND_ID).withColumn("_rv_held", F.lit(True)), DEMAND_ID, "left")
+    gone = F.col("_rv_held").isNull() & (F.col("valid_to") == open_end())
+    return held.withColumn("valid_to", F.when(gone, ts_lit(run_ts) - F.expr("INTERVAL 1 SECOND")).otherwise(F.col("valid_to"))).drop("_rv_held")
+
+
 def inter_site_demand(spark: SparkSession, data_dir: str, split: str = "2022-07-01 00:00:00",
                       run_ts: str = "2023-01-01 00:00:00") -> DataFrame:
     """Two snapshot runs of transfer demand: events that arrived before ``split`` (run at ``split``),
-    then all events (run at ``run_ts``); a key gets a new version only when its demand changes."""
+    then all events (run at ``run_ts``); a key gets a new version only when its demand changes, and ends when there is none left."""
     events = events_table(spark, data_dir)
     work = scratch_path(spark, "inter_site_demand")
     run1 = transfer_demand(events.filter(F.col("arrived_at") < ts_lit(split)), split)
     v1 = write_stage(load_snapshot(None, run1, DEMAND_SPEC, DEMAND_ROW), f"{work}/v1")
-    v2 = write_stage(load_snapshot(v1, transfer_demand(events, run_ts), DEMAND_SPEC, DEMAND_ROW), f"{work}/v2")
+    run2 = write_stage(transfer_demand(events, run_ts), f"{work}/run2")
+    v2 = write_stage(close_absent(load_snapshot(v1, run2, DEMAND_SPEC, DEMAND_ROW), run2, run_ts), f"{work}/v2")
     out = with_site_keys(v2, read_table(spark, data_dir, "site_master"))
     return out.select("demand_key", *DEMAND_ID, "origin_key", "destination_key", "demand_qty", "valid_from", "valid_to")
 
@@ -161,7 +169,9 @@ s AS (SELECT location_id, max(location_key) AS k FROM site_master WHERE valid_to
 SELECT keys.demand_key, v.brand, v.item_id, v.origin, v.destination, v.order_date, coalesce(so.k, -1) AS origin_key,
   coalesce(sd.k, -1) AS destination_key, v.demand_qty, v.valid_from,
   coalesce(lead(v.valid_from) OVER (PARTITION BY v.brand, v.item_id, v.origin, v.destination, v.order_date ORDER BY v.valid_from)
-    - INTERVAL 1 SECOND, {_OPEN}) AS valid_to
+    - INTERVAL 1 SECOND, CASE WHEN EXISTS (SELECT 1 FROM d2 WHERE d2.brand IS NOT DISTINCT FROM v.brand AND d2.item_id IS NOT DISTINCT FROM v.item_id
+      AND d2.origin = v.origin AND d2.destination = v.destination AND d2.order_date IS NOT DISTINCT FROM v.order_date)
+    THEN {_OPEN} ELSE TIMESTAMP '2022-12-31 23:59:59' END) AS valid_to
 FROM v JOIN keys ON keys.brand IS NOT DISTINCT FROM v.brand AND keys.item_id IS NOT DISTINCT FROM v.item_id
   AND keys.origin = v.origin AND keys.destination = v.destination AND keys.order_date IS NOT DISTINCT FROM v.order_date
 LEFT JOIN s AS so ON so.location_id = v.origin LEFT JOIN s AS sd ON sd.location_id = v.destination

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailvault.functions.ids import pad_id
 from retailvault.session import scratch_path
-from retailvault.sources.tables import read_table
+from retailvault.sources.tables import append_partitioned, read_table
 
 
 class CountMismatch(RuntimeError):
@@ -68,9 +68,19 @@ def compact_table(df: DataFrame, dst: str, partition_by: list[str], cluster_by:
     return df.sparkSession.read.schema(df.schema).parquet(dst).select(*df.columns)
 
 
-def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """The till lines as a table that grew by several appends per day, rewritten into fewer, clustered files."""
     lines = read_table(spark, data_dir, "till_lines")
-    return compact_table(lines, scratch_path(spark, "till_lines_compacted"), ["date"], ["store", "sequence"])
+    grown = scratch_path(spark, "till_lines_grown")
+    for number in range(appends):
+        part = F.pmod(F.xxhash64("store", "till", "sequence"), F.lit(appends)) == number
+        append_partitioned(lines.filter(part).repartitionByRange("date", "store"), grown, ["date"])
+    table = spark.read.schema(lines.schema).parquet(grown)
+    compact = compact_table(table, scratch_path(spark, "till_lines_compacted"), ["date"], ["store", "sequence"])
+    before, after = len(table.inputFiles()), len(compact.inputFiles())
+    if before and after >= before:
+        raise RuntimeError(f"the rewritten table has {after} files, {before} before")
+    return compact
 
 
 # Reference results in plain SQL (DuckDB dialect) over the raw tables, used by the tests.

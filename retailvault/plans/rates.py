@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailvault.functions.constants import OPEN_END_DATE
+from retailvault.functions.constants import OPEN_END_DATE, ts_lit
 from retailvault.functions.times import parse_time
 from retailvault.operators.history import close_intervals
 from retailvault.session import scratch_path
@@ -37,16 +37,19 @@ def upsert_on_start(target: DataFrame | None, rows: DataFrame, keys: list[str])
     return target.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
 
 
-def exchange_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_rate_history(spark: SparkSession, data_dir: str, split: str = "2022-07-01 00:00:00") -> DataFrame:
+    """Rates as date intervals per pair: quotes loaded before ``split``, then the later ones merged into their table."""
     quotes = read_table(spark, data_dir, "rate_quotes").distinct()
     rates = quotes.select(F.lit(BASE).alias("from_currency"), F.col("currency").alias("to_currency"),
                           rate_value("rate").alias("rate"),
                           parse_time("file_date", "yyyyMMdd").cast("date").alias("start_date"), "loaded_at")
     rates = rates.filter(F.col("rate").isNotNull())
     pair = ["from_currency", "to_currency"]
-    latest = latest_per(rates, [*pair, "start_date"], ["loaded_at"], ["rate"])
+    start, early = [*pair, "start_date"], F.col("loaded_at") < ts_lit(split)
+    first, later = (latest_per(rates.filter(batch), start, ["loaded_at"], ["rate"]) for batch in (early, ~early))
     work = scratch_path(spark, "rate_history")
-    merged = write_stage(upsert_on_start(None, latest, [*pair, "start_date"]), f"{work}/rates")
+    stored = write_stage(upsert_on_start(None, first, start), f"{work}/first")
+    merged = write_stage(upsert_on_start(stored, later, start), f"{work}/rates")
     out = rate_intervals(merged, pair, "start_date", "end_date", 0)
     return out.select(F.lit("SPOT").alias("rate_type"), *pair, "rate", "start_date", "end_date")
 
