@@ -15,6 +15,7 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Names of accounts and clients, keys with lower case, upper case and digits, and service addresses.
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.I | re.A)
-KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s0-9]{0,63}[0-9])[A-Za-z0-9+/_-]{28,}={0,2}")
+KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{28,}={0,2}")
 ENDPOINT = re.compile(r"\b(?:https?|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,}")
 SCOPE_END = re.compile(r"\n\s*\n")
 REACH = 400
@@ -57,10 +58,11 @@ def near(part: Span, others: list[Span], scope_ends: list[int]) -> bool:
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak parts that lie outside the base spans and complete each other within a scope."""
     taken = sorted(base)
+    taken_up_to = list(accumulate((end for _, end, _ in taken), max))
 
     def free(m: re.Match) -> bool:
-        at = bisect_left(taken, (m.end(),))
-        return not any(end > m.start() for _, end, _ in taken[max(0, at - 3):at])
+        before = bisect_left(taken, (m.end(),))
+        return not before or taken_up_to[before - 1] <= m.start()
 
     keys = [(m.start(), m.end(), "key") for m in KEY.finditer(text) if free(m) and mixed(m[0])]
     strong_keys = sorted(keys + [s for s in base if s[2] != "access"])
