@@ -11,7 +11,6 @@ Defined results: a null or empty text has no spans.  Positions are code points,
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
