@@ -3,7 +3,11 @@
 A page becomes a tree of elements.  Every element gets the number of characters per tag below it,
 lowered where much of the text is link text.  The element whose children have the largest sum of
 densities holds the article; the smallest density on the path from it up to the body is the
-threshold that its neighbours must reach to count as article too.
+threshold that its neighbours must reach to count as article too.  An ``article`` or ``main`` element
+around the densest part is taken whole, short paragraphs and headline included.
+
+Names such as ``sidebar`` only take small parts out.  A form or a ``content sidebar`` element that holds
+nearly all text of its page is what the page is about, and stays.
 
 Defined results: a null or empty page, and one without text, gives the empty text; unclosed tags,
 stray end tags and cut-off pages are read as far as they go.  Repeated rows stay repeated.
@@ -32,14 +36,19 @@ SPACE = re.compile(r"\s+")
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object".split())
 #: Elements that never belong to an article.
-BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head audio video canvas".split())
-#: Words in an element's class, id or role that name the parts around an article.
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo "
-    "related reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+NEVER_TAGS = frozenset("nav footer button select menu head audio video canvas".split())
+#: Elements that belong to it only if they hold nearly all text of the page.
+SELDOM_TAGS = frozenset("aside form dialog".split())
+#: The same for words in an element's class, id or role.
+NEVER_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer gdpr menu nav navbar navigation newsletter notice notices pagination related reply respond".split())
+SELDOM_WORDS = frozenset(
+    "alert banner login modal popup promo search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that turn a name into a remark on the layout, as in ``with-sidebar``.
+LAYOUT_WORDS = frozenset("no non has with without".split())
 #: The same for a page header; inside an article, such elements hold its headline.
 HEADER_WORDS = frozenset("header masthead topbar".split())
 BLOCKS = frozenset(
@@ -52,25 +61,38 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 WALLS = frozenset("article main section div table td th ul ol dl body html blockquote".split())
 
 
-def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element belongs to the parts around an article, by its name or what it is called."""
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
-        return True
+NEVER, SELDOM = 2, 1
+#: A part named as boilerplate stays if it holds this many times the text outside all such parts, in three paragraphs or more.
+WRAPS = 4
+
+
+def part_kind(tag: str, attributes: str, in_article: bool) -> int:
+    """NEVER or SELDOM if an element's name, or what it is called, speaks against its being part of the article, else 0."""
+    if tag in NEVER_TAGS or (tag == "header" and not in_article):
+        return NEVER
+    kind = SELDOM if tag in SELDOM_TAGS else 0
     if len(attributes) < 4:
-        return False
+        return kind
     if HIDDEN.search(" " + attributes):
-        return True
+        return NEVER
     if tag in ("html", "body", "article", "main"):
-        return False
-    names = {w for m in MARKS.finditer(attributes) for w in WORDS.findall((m[1] or m[2] or m[3] or "").lower())}
-    return not names.isdisjoint(BOILERPLATE_WORDS) or (not in_article and not names.isdisjoint(HEADER_WORDS))
+        return kind
+    for m in MARKS.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = WORDS.findall(name)
+            if LAYOUT_WORDS.isdisjoint(words):
+                if not NEVER_WORDS.isdisjoint(words) or (not in_article and not HEADER_WORDS.isdisjoint(words)):
+                    return NEVER
+                if not SELDOM_WORDS.isdisjoint(words):
+                    kind = SELDOM
+    return kind
 
 
 class Page:
     """A page's elements in document order; an element's number is larger than its parent's."""
 
     def __init__(self, html: str) -> None:
-        self.tags, self.parents, self.skipped, self.inside = ["html"], [0], [False], [False]
+        self.tags, self.parents, self.kinds, self.inside = ["html"], [0], [0], [False]
         self.texts: list[tuple[int, str]] = []  # element and text; "\n" between blocks
         self.stack = [0]
         at = 0
@@ -85,16 +107,36 @@ class Page:
                 tag = m[2].lower()
                 if m[1]:
                     self.end(tag)
-                elif tag in RAW:
+                elif tag in RAW and not (tag == "svg" and m[3].endswith("/>")):
                     close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
                     at = close.end() if close else len(html)
                 else:
                     self.start(tag, m[3])
+        self.drop_named_parts()
 
     def text(self, raw: str) -> None:
-        if not self.skipped[self.stack[-1]]:
+        if self.kinds[self.stack[-1]] != NEVER:
             self.texts.append((self.stack[-1], SPACE.sub(" ", unescape(raw))))
 
+    def drop_named_parts(self) -> None:
+        """Leave out the text of parts that are SELDOM article, unless they hold nearly all text."""
+        if SELDOM not in self.kinds:
+            return
+        n = len(self.tags)
+        part = [0] * n  # the innermost such part that an element lies in
+        for i in range(1, n):
+            part[i] = i if self.kinds[i] == SELDOM else part[self.parents[i]]
+        chars, paragraphs = [0] * n, [0] * n
+        for i, text in self.texts:
+            chars[part[i]] += len(text.strip())
+        for i, tag in enumerate(self.tags):
+            paragraphs[part[i]] += tag == "p" and self.kinds[i] != NEVER
+        dropped = [False] * n
+        for i in range(1, n):
+            wraps = chars[i] > WRAPS * chars[0] and paragraphs[i] > 2
+            dropped[i] = not wraps if part[i] == i else dropped[self.parents[i]]
+        self.texts = [(i, text) for i, text in self.texts if text == "\n" or not dropped[i]]
+
     def block(self) -> None:
         if self.texts and self.texts[-1][1] != "\n":
             self.texts.append((self.stack[-1], "\n"))
@@ -117,7 +159,7 @@ class Page:
         self.tags.append(tag)
         self.parents.append(up)
         self.inside.append(self.inside[up] or tag in ("article", "main"))
-        self.skipped.append(self.skipped[up] or is_boilerplate(tag, attributes, self.inside[up]))
+        self.kinds.append(NEVER if self.kinds[up] == NEVER else part_kind(tag, attributes, self.inside[up]))
         self.stack.append(len(self.tags) - 1)
 
     def end(self, tag: str) -> None:
@@ -172,11 +214,16 @@ def main_text(html: str | None) -> str:
     floor = min(density[i] for i in path)
     for kind in ("main", "article"):
         best = next((i for i in reversed(path) if page.tags[i] == kind), best)
+    bounded = page.tags[best] in ("article", "main")
     above = set(path[path.index(best) + 1:])
+
+    def joins(i: int) -> bool:
+        """Whether a neighbour of the path belongs to the article: a headline, or dense enough where no element bounds it."""
+        return page.tags[i] in ("h1", "h2") or (density[i] >= floor > 0 and not bounded)
+
     chosen = [False] * len(page.tags)
     for i, up in enumerate(page.parents):
-        chosen[i] = i == best or (i > 0 and (chosen[up] or (
-            up in above and i not in above and (density[i] >= floor > 0 or page.tags[i] in ("h1", "h2")))))
+        chosen[i] = i == best or (i > 0 and (chosen[up] or (up in above and i not in above and joins(i))))
     blocks = "".join(text if text == "\n" or chosen[i] else "" for i, text in page.texts).split("\n")
     return "\n".join(b for b in (SPACE.sub(" ", x).strip() for x in blocks) if b)
 
