@@ -1,8 +1,9 @@
 """Fast token ids for the two kinds of byte-level BPE vocabularies that the corpus jobs use.
 
-The ranks of a vocabulary file drive a faster encoder than the file's own library.  Texts that the
-fast way could read differently (control characters, letters outside the Latin blocks, special
-strings) go to the library itself, so the ids are the library's in every case.
+The ranks of a vocabulary file drive a faster encoder than the file's own library, with the same ids.
+A vocabulary that keeps white space reads every character alike both ways (the tests go through all of
+Unicode).  One that lowers case does not: its texts with control characters, letters outside the Latin
+blocks or special strings go to the library itself.
 """
 
 from __future__ import annotations
