@@ -144,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Tre
     """Fit trees to the labelled documents (columns ``doc_id`` and ``quality`` of ``labels``), at most ``limit`` of them."""
     known = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
-    found = with_scores(docs.select("doc_id", "text").join(chosen, "doc_id"), None, keep_text=False)
+    # At most ``limit`` short rows are sent to the texts, which stay where they are.
+    found = with_scores(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), None, keep_text=False)
     rows = found.select("label", *STATISTICS).toPandas().to_numpy(np.float64)
     rows = rows[np.lexsort(rows.T)]  # Spark's order varies from run to run
     return fit(rows[:, 1:], rows[:, 0])
