@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,8 +62,11 @@ def test_jdbc_round_trip_upsert_and_sharded_read(spark):
     back = read_jdbc(spark, url, "dim", properties=DERBY)
     assert sorted(back.collect()) == sorted(rows.collect())
     change = rows.filter("k = 3").withColumn("name", F.lit("renamed"))
-    publish_changes(spark, change, url, "dim", ["k"], properties=DERBY)
+    assert publish_changes(spark, change, url, "dim", ["k"], properties=DERBY) == (1, 1)  # no other row is written
+    too_long = rows.filter("k = 4").withColumn("name", F.lit("a name that the column can't hold"))
+    with pytest.raises(Exception, match="truncation"):
+        publish_changes(spark, too_long, url, "dim", ["k"], properties=DERBY)
     after = {r.k: r.name for r in read_jdbc(spark, url, "dim", properties=DERBY).collect()}
-    assert len(after) == 40 and after[3] == "renamed"
+    assert len(after) == 40 and after[3] == "renamed" and after[4] == "id004"
     sharded = read_jdbc_sharded(spark, url, "dim", 'MOD("k", 7)', 7, properties=DERBY)
     assert sharded.rdd.getNumPartitions() == 8 and sorted(r.k for r in sharded.collect()) == list(range(40))
