@@ -10,8 +10,11 @@ the question's words are found.
 Every window of the documents is looked up, as a question with changed words may leave only a few of
 its own intact.  Texts in capitals don't show which words are names: the benchmark's windows are also
 looked up without placeholders for names, and a name may stand for any word in capitals.  Only
-DataFrame operations are used.  Documents are not
-shuffled as long as the benchmark has at most ``BROADCAST_ROWS`` windows; beyond that, windows are.
+DataFrame operations are used.
+
+The lookup only carries ids and positions, so a long text with many matches takes no more memory than its
+words do.  Texts are read again, and shuffled, only for documents with a match.  Beyond ``BROADCAST_ROWS``
+windows of the benchmark, the documents' windows are shuffled too, as hashes.
 
 Defined results: null texts, and questions of fewer than WINDOW words, match nothing.  Repeated
 questions count as one, under the smallest id.
@@ -22,9 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailvault.sources.tables import read_table
+from retailvault.llm.near_copies import probably_among
+from retailvault.session import scratch_path
+from retailvault.sources.tables import read_table, write_stage
 
 WINDOW, COVERED, BROADCAST_ROWS = 5, 0.5, 1_000_000
+#: Places in a text that are compared at a time lie within so many words.
+STRETCH = 1 << 16
 #: A capital after a lower-case letter, digit or comma and a space starts a name, not a sentence.
 #: After digits and commas, a word in capitals is one only if lower-case letters go before them.
 NAME = (r"\p{Lu}(?:(?<=\p{Ll}[,;]?\s\p{Lu})|(?<=[\d,;]\s\p{Lu})(?:(?=\p{Ll})|(?<=\p{Ll}[,;]?\s\d[\d.,:/]{0,20}\s\p{Lu})))"
@@ -59,21 +66,42 @@ def with_windows(rows: DataFrame) -> DataFrame:
     return found.select(*rows.columns, "words", "found.*")
 
 
-def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document (``doc_id``) and a question (``item_id``) that it holds, with the found share
-    of the question's words (``covered``) and whether values differ (``changed``)."""
-    items = benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    spelled = items.select("item_id", F.col("text").alias("item_text"), F.explode(F.array("text", F.upper("text"))).alias("text"))
-    asked = with_windows(spelled).filter("window is not null").dropDuplicates(["item_id", "at", "window"]).select(
-        "item_id", "window", "item_text", template(F.col("item_text")).alias("item_words"), F.col("at").alias("item_at"))
+def shared_places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where in a document a question would lie, one row for each STRETCH of its words: ``row`` (a hash of its id and text),
+    ``doc_id`` and ``leads`` (the question, its number of words, and the position of its first word)."""
+    spelled = items.select("item", "n_words", F.explode(F.array("item_text", F.upper("item_text"))).alias("text"))
+    asked = with_windows(spelled).filter("window is not null").select("item", "n_words", "window", F.col("at").alias("item_at")).distinct()
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
-    matches = with_windows(docs.filter("text is not null").select("doc_id", "text")).join(asked, "window")
+    windows = with_windows(docs).select("row", "doc_id", "at", "window")
+    leads = windows.join(asked, "window").select("row", "doc_id", "item", "n_words", (F.col("at") - F.col("item_at")).alias("lead")).distinct()
+    return leads.groupBy("row", "doc_id", F.floor(F.col("lead") / STRETCH).alias("stretch")).agg(
+        F.collect_list(F.struct("item", "n_words", "lead")).alias("leads"))
 
-    lead = F.col("at") - F.col("item_at")  # where the question's first word would be
-    first, item_first = F.greatest(lead, F.lit(0)) + 1, F.greatest(-lead, F.lit(0)) + 1
-    template_part, item_part = F.slice("words", first, F.size("item_words")), F.slice("item_words", item_first, F.size("item_words"))
-    text_part = F.slice(words_of(F.col("text")), first, F.size("item_words"))
+
+def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document (``doc_id``) and a question (``item_id``) that it holds, with the found share
+    of the question's words (``covered``) and whether values differ (``changed``)."""
+    items = benchmark.filter("text is not null").groupBy(F.col("text").alias("item_text")).agg(F.min("item_id").alias("item_id"))
+    items = items.select("*", F.xxhash64("item_text").alias("item"), template(F.col("item_text")).alias("item_words"))
+    docs = docs.filter("text is not null").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    places = write_stage(shared_places(docs, items.withColumn("n_words", F.size("item_words"))), scratch_path(docs.sparkSession, "question-places"))
+
+    def parts(both: Column) -> Column:
+        """The words at each place, with and without placeholders."""
+        return F.transform("leads", lambda x: F.struct(
+            x.item.alias("item"), x.lead.alias("lead"),
+            F.slice(both.template, F.greatest(x.lead, F.lit(0)) + 1, x.n_words).alias("template_part"),
+            F.slice(both.words, F.greatest(x.lead, F.lit(0)) + 1, x.n_words).alias("text_part")))
+
+    held_words = F.array(F.struct(template(F.col("text")).alias("template"), words_of(F.col("text")).alias("words")))
+    texts = probably_among(docs, places).drop("doc_id").join(places, "row")
+    found = texts.select("doc_id", F.transform(held_words, parts)[0].alias("parts")).select("doc_id", F.explode_outer("parts").alias("part"))
+    matches = found.select("doc_id", "part.*").join(items, "item")
+
+    item_first = F.greatest(-F.col("lead"), F.lit(0)) + 1
+    template_part, text_part = F.col("template_part"), F.col("text_part")
+    item_part = F.slice("item_words", item_first, F.size("item_words"))
 
     def name_in_capitals(a: Column, b: Column) -> Column:
         return (b.word == F.upper(b.word)) & (a == F.regexp_replace(b.template, r"^\p{L}[\p{L}'’-]*+", "⟨name⟩"))

@@ -42,3 +42,11 @@ def test_texts_in_capitals(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_questions(docs, spark.createDataFrame([(1, QUESTION), (2, listed)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found} == {(0, 1, 1.0, False), (1, 1, 1.0, True), (2, 2, 1.0, False)}
+
+
+def test_long_text_with_many_matches(spark):
+    # A copy of the text for each match would take some 30 GB.
+    text = " ".join(f"{OTHER} and word{i}" for i in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_questions(docs, spark.createDataFrame([(1, OTHER)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.covered, r.changed) for r in found] == [(1, 1, 1.0, False)]
