@@ -260,3 +260,18 @@ def test_stock_merge_of_a_later_snapshot(spark):
     assert [(r.valid_from, r.on_hand, r.valid_to) for r in out] == [(ts(1), Decimal("1.0000"), ts(6, 59, 59)),
                                                                    (ts(7), Decimal("3.0000"), OPEN)]
     assert {r.stock_key for r in out} == {1}
+
+
+def test_event_log_has_one_file_for_a_small_folder(spark, sf, tmp_path):
+    from retailvault.plans.orders import event_log_append
+
+    one = spark.read.parquet(f"{sf}/order_events.parquet").limit(1).drop("arrival_hour")
+    copies = one.crossJoin(spark.range(800)).selectExpr("*", "id % 3 AS arrival_hour").drop("id")  # repeated for the test
+    copies.repartition(8).write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/order_events.parquet")
+    with_small_splits = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 28))  # one task for each file
+    try:
+        back = event_log_append(spark, str(tmp_path))
+        assert back.count() == 800 and len(back.inputFiles()) == 3
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", with_small_splits)
