@@ -8,14 +8,13 @@ larger ones branch again.
 
 A node that is still large after the last branch holds documents that are much alike, often copies that
 resemble only their original.  Its documents are dealt into parts that share one of them; then those that
-are not in its largest group meet the documents with the most links.  What that leaves open branches on,
-by as many further tokens as the node's size asks for.  So no step compares all pairs of a large group.
+are not in its largest group meet the documents with the most links.  That mostly leaves few outside the
+largest group, and these meet all documents of the node, part by part.  So every pair of a large node is
+compared unless both documents are known to belong together.
 
 The first tree finds most links.  The other trees only look at nodes whose documents are not yet
 known to belong together.  A pair with the least similarity to be linked meets in each tree with that
 probability, so ten trees miss it once in 10^8 cases (once in 10^3 where three branches were needed).
-Only in nodes that stay large can more be missed: links between two copies neither of which is linked
-with one of the node's most linked documents.
 
 Defined results: a null text, or one without words, has no shingles and is linked with nothing.
 Documents with equal sets are one document to the trees.  Rows that share an id share their result.
@@ -38,12 +37,10 @@ from retailvault.sources.tables import read_table, write_stage
 TREES, BRANCHES, SMALL = 10, 3, 1024
 #: Documents of a large node that are compared with all outside its largest group.
 HUBS = 8
-#: Documents of a large node mostly share this part of their shingles; it sets how many more branches they take.
-SHARED = 0.75
 #: Shingles that are compared at a time.
 COLUMNS = 4096
-#: Of the 30 minwise tokens, documents that overlap by 80 per cent share fewer than 14 once in 10^5 cases.
-ALIKE = 14
+#: Of the 30 minwise tokens, documents that overlap by 80 per cent share fewer than 12 once in 10^6 cases.
+ALIKE = 12
 FILTER_BITS = 1 << 25
 PIECE = 1 << 20  # bytes of a text that are hashed at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -161,21 +158,23 @@ def linked(sets: list[np.ndarray], percent: int, known: list) -> list[tuple[int,
 
 
 def alike_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each node whose sketches are alike and that aren't known to belong together, as nodes of their own."""
+    """Documents of each node with a sketch like that of one not known to belong to them, as nodes of their own."""
     node, rows, kind = None, [], pa.int64()
 
     def parts() -> pa.RecordBatch:
         sketches = np.frombuffer(b"".join(r[2] for r in rows), np.uint16).reshape(len(rows), -1)
-        group = np.arange(len(rows))
+        numbers = {}
+        component = np.array([numbers.setdefault(r[1], len(numbers)) for r in rows])
+        group, open_pair = np.arange(len(rows)), np.zeros(len(rows), bool)
         for i in range(1, len(rows)):
-            joined = np.unique(group[:i][(sketches[:i] == sketches[i]).sum(1) >= ALIKE])
-            if len(joined):
+            apart = np.flatnonzero(component[:i] != component[i])
+            near = apart[(sketches[apart] == sketches[i]).sum(1) >= ALIKE]
+            if len(near):
+                open_pair[near] = open_pair[i] = True
+                joined = np.unique(group[near])
                 group[:i][np.isin(group[:i], joined)] = joined[0]
                 group[i] = joined[0]
-        several = {}
-        for g, (_, component, _) in zip(group.tolist(), rows):
-            several.setdefault(g, set()).add(component)
-        kept = [i for i, g in enumerate(group.tolist()) if len(several[g]) > 1]
+        kept = np.flatnonzero(open_pair)
         names = mix(np.int64(node).view(np.uint64) + group[kept].astype(np.uint64) * ODD).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(names), *(pa.array([rows[i][c] for i in kept], kind) for c in range(2))],
                                           names=["node", "doc_id", "component"])
@@ -233,10 +232,10 @@ def probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def small_nodes(walks: DataFrame, staged: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Nodes with 2 to SMALL documents (columns ``node`` and ``doc_id``), each as near the root as possible,
-    the nodes that are still larger after the last branch (also ``tree`` and ``size``), and the first nodes on the
+    the nodes that are still larger after the last branch (also ``size``), and the first nodes on the
     way to those, where all their similar documents mostly still are together.
 
-    ``walks`` has each document's ``tree`` and ``path``.  ``staged`` writes a table and reads it again, so that no
+    ``walks`` has each document's ``path`` in each tree.  ``staged`` writes a table and reads it again, so that no
     level is computed twice.
     """
     done = roots = None
@@ -248,9 +247,9 @@ def small_nodes(walks: DataFrame, staged: Callable[[DataFrame], DataFrame]) -> t
         small = inside.filter(F.col("size") <= SMALL).select("node", "doc_id")
         done = small if done is None else done.unionByName(small)
         large = inside.filter(F.col("size") > SMALL)
-        walks = large.select("doc_id", "tree", "path")
+        walks = large.select("doc_id", "path")
     firsts = large.select(F.col("path")[0].alias("node")).distinct()
-    return done, large.select("node", "doc_id", "tree", "size"), roots.join(firsts, "node", "left_semi")
+    return done, large.select("node", "doc_id", "size"), roots.join(firsts, "node", "left_semi")
 
 
 def dealt(large: DataFrame) -> DataFrame:
@@ -271,13 +270,17 @@ def with_hubs(placed: DataFrame, hubs: DataFrame) -> DataFrame:
     return own.unionByName(shared).distinct()
 
 
-def deeper(large: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Large nodes branched on by the tokens that follow their tree's own, one for each factor of SHARED in their size."""
-    more = F.ceil(F.log(F.col("size") / SMALL) / -F.log(F.lit(SHARED))).cast("int")
-    tokens = F.substring(F.concat("sketch", "sketch"), 1 + 2 * BRANCHES * (F.col("tree") + 1), 2 * F.least(more, F.lit((TREES - 1) * BRANCHES)))
-    below = large.join(sketches, "doc_id").select(F.xxhash64("node", tokens).alias("node"), "doc_id")
-    sized = below.groupBy("node").agg(F.count("*").alias("size"))
-    return dealt(below.join(sized.filter("size > 1"), "node"))
+def with_all(placed: DataFrame) -> DataFrame:
+    """Small nodes in which the documents outside their node's main group meet all of its documents.
+
+    Both groups are dealt into parts of half a small node; each part from outside meets every part.
+    """
+    few = F.ceil(F.col("n_outside") * 2 / SMALL)
+    rest = F.ceil((F.col("size") - F.col("n_outside")) * 2 / SMALL)
+    own = F.when(F.col("outside"), F.pmod(F.xxhash64("doc_id"), few)).otherwise(few + F.pmod(F.xxhash64("doc_id"), rest))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), few + rest).otherwise(few) - 1))
+    return placed.withColumn("own", own).withColumn("met", met).select(
+        F.xxhash64("node", F.least("own", "met"), F.greatest("own", "met")).alias("node"), "doc_id")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -328,8 +331,8 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     sketches = distinct.select("doc_id", "sketch")
 
     def walks(first: int, last: int) -> DataFrame:
-        trees = [F.struct(F.lit(t).alias("tree"), F.slice("path", 1 + t * BRANCHES, BRANCHES).alias("path")) for t in range(first, last)]
-        return distinct.select("doc_id", F.inline(F.array(*trees)))
+        trees = [F.slice("path", 1 + t * BRANCHES, BRANCHES) for t in range(first, last)]
+        return distinct.select("doc_id", F.explode(F.array(*trees)).alias("path"))
 
     def placed(nodes: DataFrame, known: DataFrame) -> DataFrame:
         return nodes.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -345,13 +348,17 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
         texts = once.join(probably_among(docs, once), "doc_id").select("node", "doc_id", "component", "text")
         return staged(texts.repartition("node").sortWithinPartitions("node").mapInArrow(compare_nodes(words, percent), f"a {kind}, b {kind}"))
 
-    def facing_hubs(roots: DataFrame, known: DataFrame, found: DataFrame) -> DataFrame:
-        """The documents outside each large node's main group, with the node's most linked documents."""
-        rows = staged(placed(roots, known))
+    def sided(nodes: DataFrame, known: DataFrame) -> DataFrame:
+        """The documents of nodes with several groups, and which of them are outside the node's main group."""
+        rows = staged(placed(nodes, known))
         sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
             F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
-        rows = rows.join(sizes.filter("size > main.n"), "node").select(
-            "node", "doc_id", "component", (F.col("size") - F.col("main.n")).alias("n_outside"), (F.col("component") != F.col("main.component")).alias("outside"))
+        return rows.join(sizes.filter("size > main.n"), "node").select(
+            "node", "doc_id", "component", "size", (F.col("size") - F.col("main.n")).alias("n_outside"), (F.col("component") != F.col("main.component")).alias("outside"))
+
+    def facing_hubs(roots: DataFrame, known: DataFrame, found: DataFrame) -> DataFrame:
+        """The documents outside each large node's main group, with the node's most linked documents."""
+        rows = sided(roots, known)
         degrees = found.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
         hubs = rows.join(degrees, "doc_id").groupBy("node", "n_outside", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(
             F.max(F.struct("degree", "doc_id")).alias("hub")).select("node", "n_outside", "hub.doc_id")
@@ -370,7 +377,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     known = staged(joined(known, links(alike(nodes, known))))
     large = large.unionByName(more_large)
     if not large.isEmpty():
-        known = staged(joined(known, links(alike(deeper(large, sketches), known))))
+        known = staged(joined(known, links(alike(with_all(sided(large.select("node", "doc_id"), known)), known))))
 
     named = distinct.select("same", "doc_id").join(known, "doc_id", "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))
     return profile.join(named, "same", "left").select(

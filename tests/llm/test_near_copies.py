@@ -3,6 +3,7 @@
 import random
 import re
 
+from retailvault.llm import near_copies
 from retailvault.llm.near_copies import near_groups
 
 
@@ -66,3 +67,19 @@ def test_copies_alike_only_through_their_original(spark):
 
 def test_no_documents(spark):
     assert near_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_links_far_from_the_centre_of_a_large_group(spark, monkeypatch):
+    """Random words, made up for the test: in each group of edited copies only two are alike enough to be linked."""
+    monkeypatch.setattr(near_copies, "SMALL", 8)
+    rng, texts = random.Random(11), []
+    for group in range(8):
+        original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        for i in range(150):
+            copy = list(original)
+            for at in range(rng.randrange(12), 400, 80 if i < 2 else 16):
+                copy[at] = f"g{group}c{i}at{at}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    linked = {r.doc_id: r.component_id for r in near_copies.near_groups(docs, words=3, percent=85).collect() if not r.kept}
+    assert linked == {150 * group + 1: 150 * group for group in range(8)}
