@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from retailvault.functions.times import parse_iso_ts
 
 
-def event_header(events: DataFrame) -> DataFrame:
-    """One row per event row with the header fields flattened and the event time parsed."""
+def event_header(events: DataFrame, unused: tuple[str, ...] = ()) -> DataFrame:
+    """One row per event row with the header fields flattened and the event time parsed.
+
+    The nested fields of the order named in ``unused`` are left out, and ``events`` need not have them.
+    """
     return events.select(
         F.col("context.event_id").alias("event_id"),
         parse_iso_ts(F.col("context.event_ts")).alias("event_ts"),
@@ -28,9 +31,7 @@ def event_header(events: DataFrame) -> DataFrame:
         F.col("order.entry_type").alias("entry_type"),
         F.col("order.market").alias("market"),
         F.col("order.totals").alias("totals"),
-        F.col("order.bill_to").alias("bill_to"),
-        F.col("order.lines").alias("lines"),
-        F.col("order.returns").alias("returns"),
+        *[F.col(f"order.{c}").alias(c) for c in ("bill_to", "lines", "returns") if c not in unused],
     )
 
 

@@ -1,8 +1,8 @@
 """Order-header history kept current from the order-event stream.
 
 Each micro-batch archives its events (the archive is the event log, partitioned by
-batch) and rebuilds the headers of the orders it touched from all their archived
-events, so late events (older than the current version) land in order and the
+batch, without the order lines and other parts that no header needs) and rebuilds the
+headers of the orders it touched from all their archived events, so late events (older than the current version) land in order and the
 final table equals the batch job over all events, whatever the batch boundaries.
 There is no lateness cutoff.  A replayed batch that was already committed is skipped; an
 uncommitted one recomputes the same result in a new attempt.
@@ -29,7 +29,8 @@ def header_batch(store: BatchStore, event_schema: StructType, history_schema: St
         touched = batch.select(F.col("order.order_id").alias("order_id")).distinct()
         archive = store.read_parts("events", batch_id, event_schema)
         relevant = archive.join(touched, F.col("order.order_id") == touched["order_id"], "left_semi")
-        rows = header_rows(sales_events(relevant, NOT_IN_HEADERS))
+        # The merge reads these rows several times, so the archive is searched once and they are kept.
+        rows = store.write(header_rows(sales_events(relevant, NOT_IN_HEADERS)), "header_rows", batch_id)
         target = store.read("history", base, history_schema)
         if target is None:
             history = merge_header_history(None, rows)
@@ -44,7 +45,8 @@ def header_batch(store: BatchStore, event_schema: StructType, history_schema: St
 def run_order_header_stream(spark: SparkSession, event_source: str, sites: DataFrame, state_root: str,
                             files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over everything available and return the header history with location keys."""
-    event_schema = spark.read.parquet(event_source).schema
+    events = spark.read.parquet(event_source)
+    event_schema = events.withColumn("order", F.col("order").dropFields(*NOT_IN_HEADERS)).schema  # a batch is read with all its columns
     empty = spark.createDataFrame([], event_schema)
     history_schema = merge_header_history(None, header_rows(sales_events(empty, NOT_IN_HEADERS))).schema
     store = BatchStore(spark, f"{state_root}/state")
