invoice_history_with_parking: look up the orders once for the whole feed

Symptom: shuffled data grew faster than the invoice feed, 14 times for 10 times the rows.
Evidence: the feed was joined to the known orders three times, for the parked invoices, for the invoice ids and for the versions; once the order ids are too many to broadcast, each join shuffles the feed. The versions were also built twice, once only for their ids, and every task of the parking write opened a file for every hour it had rows of.
Fix: one join marks and stages the feed, invoices are numbered from the staged ids, and parked rows are dealt by day and hour before they are written. assign_entity_keys takes the ids from a cheaper frame where one is given.
Effect: at 1 GB of input CPU 928 -> 534 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 83 -> 4 s, peak JVM execution memory of a task 141 -> 136 MB; at 6 GB of input CPU 2400 -> 799 s, shuffle 3.39 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.98 GB, longest task 195 -> 7 s, peak JVM execution memory of a task 319 -> 201 MB; with hot keys, at 1 GB of input CPU 947 -> 508 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 82 -> 4 s, peak JVM execution memory of a task 141 -> 136 MB.

@@ -54,16 +54,19 @@ def assign_entity_keys(
     existing: DataFrame | None = None,
     order: Sequence | None = None,
     above: int | None = None,
+    entities: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row the key of its entity.
 
     Known entities (present in ``existing`` with ``ids`` and ``key``) keep their key.
     New entities are numbered above the existing maximum in ``order`` (default: the
     ids ascending), with no gaps, so all versions of one entity share a key.  Give the
-    table's greatest key as ``above`` where ``existing`` is only a part of it.
+    table's greatest key as ``above`` where ``existing`` is only a part of it.  ``df`` is
+    computed once for its ids and once for its rows; where another frame has the same entities
+    and costs less, give it as ``entities`` and the ids come from there.
     """
     ids = list(ids)
-    distinct_ids = df.select(*ids).distinct()
+    distinct_ids = (df if entities is None else entities).select(*ids).distinct()
     if existing is not None:
         known = existing.select(*ids, key).dropDuplicates(ids)
         new_ids = distinct_ids.join(known.select(*ids), on=_null_safe_on(distinct_ids, known, ids), how="left_anti")
